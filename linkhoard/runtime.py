@@ -38,9 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "linkhoard",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder, or pass an output folder")
@@ -56,3 +55,10 @@ def new_work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> s
     if out_dir:
         return out_dir.rstrip("/")
     return f"{checkpoint_root(spark)}/linkhoard/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    """Use ``folder`` for checkpoints only when the session names none (local runs, tests)."""
+    sc = spark.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(folder)

@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from linkhoard.runtime import build_session
+from linkhoard.runtime import build_session, ensure_checkpoint_dir
 from linkhoard.schemas import TABLES
 
 
@@ -31,9 +31,7 @@ def spark():
                             extra={"spark.driver.memory": "4g",
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "wh")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
 
 
