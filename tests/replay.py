@@ -130,3 +130,51 @@ def replay_admin(pairs, favorites, admin):
             report[r["seq"]] = ("rejected", 0)
     final = {(t, b) for b, ts in tags.items() for t in ts}
     return final, favs, report
+
+
+def dump_pairs(content: str):
+    """Line pairs of one dump file, following the line rules literally."""
+    parts = content.split("\n")
+    ends = content.endswith("\n")
+    if ends:
+        parts = parts[:-1]
+    lines = []
+    for i, line in enumerate(parts):
+        followed = ends or i < len(parts) - 1
+        lines.append(line[:-1] if followed and line.endswith("\r") else line)
+    return [(k, lines[2 * k], lines[2 * k + 1]) for k in range(len(lines) // 2)]
+
+
+def replay_ingest(bookmarks, pairs, dumps):
+    """Entries one at a time; returns (rows, tags, report, first_tags)."""
+    rows = {b["id"]: dict(b) for b in bookmarks}
+    by_url = {b["url"]: b["id"] for b in bookmarks}
+    state: dict = {}
+    for tag, bid in pairs:
+        state.setdefault(bid, set()).add(tag)
+    hwm = max([b["id"] for b in bookmarks] + [bid for _, bid in pairs] + [0])
+    report = []
+    first_tags = {}
+    for d in sorted(dumps, key=lambda d: (d["submitted_at"], d["file"])):
+        batch = d["batch_tags"].split(" ")
+        for pos, name_line, url_line in dump_pairs(d["content"]):
+            url, _, rest = url_line.partition(" ")
+            tokens = (rest.split(" ") if " " in url_line else []) + batch
+            toks = sorted({t for t in tokens if t})
+            if url == "":
+                continue
+            if url in by_url:
+                bid, new = by_url[url], False
+            else:
+                hwm += 1
+                bid, new = hwm, True
+                name = (name_line or url).replace("<", "&lt").replace(">", "&gt")
+                rows[bid] = dict(id=bid, url=url, name=name,
+                                 creation_time=int(d["submitted_at"].timestamp()),
+                                 description="")
+                by_url[url] = bid
+                first_tags[bid] = entry_tags(" ".join(toks))
+            for t in toks:
+                add_tag(state, bid, t.lower())
+            report.append((d["file"], pos, new, bid))
+    return rows, state, report, first_tags
