@@ -58,31 +58,61 @@ def like_contains_pattern(text: Column) -> Column:
 
 def like_match(field: Column, text: Column) -> Column:
     """``field LIKE '%text%'`` with ASCII case folding on both sides."""
-    return ascii_fold(field).like(like_contains_pattern(ascii_fold(text)))
+    return F.like(ascii_fold(field), like_contains_pattern(ascii_fold(text)))
 
 
-def match_starts(lowered: str, phrase: str) -> str:
-    """SQL: 1-based starts of every (possibly overlapping) occurrence.
+def bind(value_sql: str, var: str, body_sql: str) -> str:
+    """SQL: ``body_sql`` with ``var`` bound to ``value_sql``, evaluated once per row.
+
+    The optimizer inlines column aliases into the expressions that use them,
+    so a lowered text referenced inside a lambda would be recomputed at every
+    lambda step.  A lambda variable is evaluated once, whatever the plan.
+    """
+    return f"element_at(transform(array({value_sql}), {var} -> {body_sql}), 1)"
+
 
-    ``lowered`` and ``phrase`` are SQL expressions of already lowered text.
+def lowered_sql(field: str) -> str:
+    return f"lower(translate({field}, '{SPECIAL_UPPER}', '{SPECIAL_LOWER}'))"
+
+
+def match_starts(lowered: str, phrase: str) -> str:
+    """SQL: 1-based starts of every occurrence of ``phrase`` in ``lowered``, overlaps included.
+
+    ``lowered`` names a column of lowered text and ``phrase`` is an SQL
+    expression of a lowered phrase.  Occurrences are chained with ``locate``
+    (native string search), so the lambda runs once per occurrence, not once
+    per character.  The chain length is bounded by the non-overlapping count
+    (from ``replace``), times the phrase length when the phrase overlaps
+    itself (has a border), since every occurrence starts within one phrase
+    length of a non-overlapping one.
     """
-    return (f"filter(sequence(1, greatest(length({lowered}) - length({phrase}) + 1, 1)),"
-            f" i -> substring({lowered}, i, length({phrase})) = {phrase}"
-            f" AND length({phrase}) > 0 AND length({lowered}) >= length({phrase}))")
+    lp = f"length({phrase})"
+    count = f"(CAST((length({lowered}) - length(replace({lowered}, {phrase}, ''))) / {lp} AS INT))"
+    border = (f"exists(sequence(1, greatest({lp} - 1, 1)), k -> {lp} > 1 AND "
+              f"substring({phrase}, 1, k) = substring({phrase}, {lp} - k + 1, k))")
+    steps = f"(CASE WHEN {border} THEN {count} * {lp} ELSE {count} END)"
+    chain = (f"aggregate(sequence(1, {steps}), named_struct('hits', cast(array() as array<int>),"
+             f" 'next', 1), (acc, i) -> CASE WHEN acc.next = 0 THEN acc ELSE"
+             f" named_struct('hits', CASE WHEN locate({phrase}, {lowered}, acc.next) = 0"
+             f" THEN acc.hits ELSE concat(acc.hits, array(locate({phrase}, {lowered}, acc.next)))"
+             f" END, 'next', CASE WHEN locate({phrase}, {lowered}, acc.next) = 0 THEN 0"
+             f" ELSE locate({phrase}, {lowered}, acc.next) + 1 END) END).hits")
+    return (f"(CASE WHEN {lp} > 0 AND {count} > 0 THEN {chain}"
+            f" ELSE cast(array() as array<int>) END)")
 
 
 def highlight_sql(field: str, phrases: str) -> str:
     """SQL: ``field`` with each maximal run of overlapping matches wrapped in marks.
 
-    ``phrases`` is an SQL array of lowered phrases.  Intervals of all
-    occurrences are sorted by start; an interval starting before the current
-    run ends extends it (overlap), one starting at or after the end opens a
-    new run, so occurrences that only touch get separate marks.
+    ``phrases`` is an SQL array of lowered phrases; the lowered field is bound
+    once per row with :func:`bind`.  Intervals of all occurrences are sorted by start; an
+    interval starting before the current run ends extends it (overlap), one
+    starting at or after the end opens a new run, so occurrences that only
+    touch get separate marks.
     """
-    low = f"translate({field}, '{SPECIAL_UPPER}', '{SPECIAL_LOWER}')"
-    low = f"lower({low})"
+    lowered = "lowv"
     spans = (f"array_sort(flatten(transform(filter({phrases}, p -> length(p) >= {MIN_TERM}),"
-             f" p -> transform({match_starts(low, 'p')},"
+             f" p -> transform({match_starts(lowered, 'p')},"
              f" s -> named_struct('s', s, 'e', s + length(p))))))")
     runs = (f"aggregate({spans}, cast(array() as array<struct<s:int,e:int>>),"
             f" (acc, x) -> CASE WHEN size(acc) > 0 AND x.s < element_at(acc, -1).e"
@@ -94,12 +124,12 @@ def highlight_sql(field: str, phrases: str) -> str:
              f" substring({field}, acc.pos, r.s - acc.pos), '{MARK_OPEN}',"
              f" substring({field}, r.s, r.e - r.s), '{MARK_CLOSE}')),"
              f" acc -> concat(acc.out, substring({field}, acc.pos)))")
-    return built
+    return bind(lowered_sql(field), lowered, built)
 
 
 def trigram_sql(field: str) -> str:
     """SQL: the distinct three-character windows of the lowered field."""
-    low = f"lower(translate({field}, '{SPECIAL_UPPER}', '{SPECIAL_LOWER}'))"
-    return (f"CASE WHEN length({field}) >= 3 THEN array_distinct(transform("
-            f"sequence(1, length({field}) - 2), i -> substring({low}, i, 3)))"
+    body = (f"CASE WHEN length(lowv) >= 3 THEN array_distinct(transform("
+            f"sequence(1, length(lowv) - 2), i -> substring(lowv, i, 3)))"
             f" ELSE cast(array() as array<string>) END")
+    return bind(lowered_sql(field), "lowv", body)

@@ -178,3 +178,69 @@ def replay_ingest(bookmarks, pairs, dumps):
                 add_tag(state, bid, t.lower())
             report.append((d["file"], pos, new, bid))
     return rows, state, report, first_tags
+
+
+def fts_lower(s: str) -> str:
+    """Per-character lower case, as the full-text rules define it."""
+    s = s.replace("İ", "i").replace("Σ", "σ")
+    return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in s)
+
+
+def starts(low: str, p: str):
+    return [i for i in range(len(low) - len(p) + 1) if low.startswith(p, i)] if p else []
+
+
+def highlight(text: str, phrases) -> str:
+    low = fts_lower(text)
+    spans = sorted((i, i + len(p)) for p in {fts_lower(p) for p in phrases if len(p) >= 3}
+                   for i in starts(low, p))
+    runs = []
+    for s, e in spans:
+        if runs and s < runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], e)
+        else:
+            runs.append([s, e])
+    out, pos = [], 0
+    for s, e in runs:
+        out.append(text[pos:s] + "<mark>" + text[s:e] + "</mark>")
+        pos = e
+    return "".join(out) + text[pos:]
+
+
+def phrase_hit(row, phrase, fields=("name", "url", "description")) -> bool:
+    return len(phrase) >= 3 and any(fts_lower(phrase) in fts_lower(row[f]) for f in fields)
+
+
+def near_hit(row, a, b, n) -> bool:
+    if len(a) < 3 or len(b) < 3:
+        return False
+    la, lb = fts_lower(a), fts_lower(b)
+    for f in ("name", "url", "description"):
+        low = fts_lower(row[f])
+        for x in starts(low, la):
+            for y in starts(low, lb):
+                if (x <= y and y - (x + len(la)) <= n - 2) or \
+                   (y < x and x - (y + len(lb)) <= n - 2):
+                    return True
+    return False
+
+
+def like_hit(row, text) -> bool:
+    import re
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    pat = "%" + text.translate(fold) + "%"
+    rx = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in pat)
+    return any(re.fullmatch(rx, row[f].translate(fold), re.S) for f in ("url", "name", "description"))
+
+
+def text_search(rows, text):
+    """{id: (matched_by, name, description)} for the main search over ``rows``."""
+    terms = [t for t in text.split(" ") if len(t) >= 3]
+    hits = {}
+    if terms:
+        for r in rows:
+            if all(phrase_hit(r, t) for t in terms):
+                hits[r["id"]] = ("fts", highlight(r["name"], terms), highlight(r["description"], terms))
+    if hits:
+        return hits
+    return {r["id"]: ("like", r["name"], r["description"]) for r in rows if like_hit(r, text)}
