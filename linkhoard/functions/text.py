@@ -1,4 +1,4 @@
-"""Text expressions: the three case rules, LIKE patterns, trigrams, highlights.
+"""Text expressions: the three case rules, LIKE patterns, match positions, trigrams.
 
 Three comparisons coexist and must not be mixed:
 
@@ -56,11 +56,6 @@ def like_contains_pattern(text: Column) -> Column:
     return F.concat(F.lit("%"), F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
 
 
-def like_match(field: Column, text: Column) -> Column:
-    """``field LIKE '%text%'`` with ASCII case folding on both sides."""
-    return F.like(ascii_fold(field), like_contains_pattern(ascii_fold(text)))
-
-
 def bind(value_sql: str, var: str, body_sql: str) -> str:
     """SQL: ``body_sql`` with ``var`` bound to ``value_sql``, evaluated once per row.
 
@@ -75,6 +70,27 @@ def lowered_sql(field: str) -> str:
     return f"lower(translate({field}, '{SPECIAL_UPPER}', '{SPECIAL_LOWER}'))"
 
 
+def like_match(field: str, text: str) -> Column:
+    """``field LIKE '%' || text || '%'`` for per-row patterns; both already ASCII-folded.
+
+    ``field`` and ``text`` are SQL expressions (column names).  Spark compiles
+    a per-row LIKE pattern into a regex for every row, so cheaper exact forms
+    come first: a pattern without wildcards is a substring test; a pattern
+    with ``%`` but no ``_`` is a chain of literal segments, and ``'%s1%s2%'``
+    matches exactly when the segments occur in order without overlapping, so
+    the leftmost occurrence of each is found with ``locate`` after the
+    previous one (splitting on the single character ``%`` needs no regex).
+    Only patterns holding ``_`` go through LIKE.
+    """
+    chain = (f"aggregate(split({text}, '%', -1), 1, (pos, seg) -> CASE WHEN pos = 0 THEN 0"
+             f" WHEN seg = '' THEN pos WHEN locate(seg, {field}, pos) = 0 THEN 0"
+             f" ELSE locate(seg, {field}, pos) + length(seg) END) > 0")
+    like = f"{field} LIKE concat('%', replace({text}, '\\\\', '\\\\\\\\'), '%')"
+    return F.expr(f"CASE WHEN instr({text}, '_') > 0 THEN {like}"
+                  f" WHEN instr({text}, '%') > 0 THEN {chain}"
+                  f" ELSE contains({field}, {text}) END")
+
+
 def match_starts(lowered: str, phrase: str) -> str:
     """SQL: 1-based starts of every occurrence of ``phrase`` in ``lowered``, overlaps included.
 
@@ -101,35 +117,17 @@ def match_starts(lowered: str, phrase: str) -> str:
             f" ELSE cast(array() as array<int>) END)")
 
 
-def highlight_sql(field: str, phrases: str) -> str:
-    """SQL: ``field`` with each maximal run of overlapping matches wrapped in marks.
+def windows_sql(field: str, size: int) -> str:
+    """SQL: the distinct ``size``-character windows of the lowered field.
 
-    ``phrases`` is an SQL array of lowered phrases; the lowered field is bound
-    once per row with :func:`bind`.  Intervals of all occurrences are sorted by start; an
-    interval starting before the current run ends extends it (overlap), one
-    starting at or after the end opens a new run, so occurrences that only
-    touch get separate marks.
+    A zero-width lookahead with a capture group makes the regex engine emit
+    every overlapping window natively (``(?s)`` lets windows span newlines),
+    instead of one lambda call per character.
     """
-    lowered = "lowv"
-    spans = (f"array_sort(flatten(transform(filter({phrases}, p -> length(p) >= {MIN_TERM}),"
-             f" p -> transform({match_starts(lowered, 'p')},"
-             f" s -> named_struct('s', s, 'e', s + length(p))))))")
-    runs = (f"aggregate({spans}, cast(array() as array<struct<s:int,e:int>>),"
-            f" (acc, x) -> CASE WHEN size(acc) > 0 AND x.s < element_at(acc, -1).e"
-            f" THEN concat(slice(acc, 1, size(acc) - 1), array(named_struct('s',"
-            f" element_at(acc, -1).s, 'e', greatest(element_at(acc, -1).e, x.e))))"
-            f" ELSE concat(acc, array(x)) END)")
-    built = (f"aggregate({runs}, named_struct('pos', 1, 'out', ''),"
-             f" (acc, r) -> named_struct('pos', r.e, 'out', concat(acc.out,"
-             f" substring({field}, acc.pos, r.s - acc.pos), '{MARK_OPEN}',"
-             f" substring({field}, r.s, r.e - r.s), '{MARK_CLOSE}')),"
-             f" acc -> concat(acc.out, substring({field}, acc.pos)))")
-    return bind(lowered_sql(field), lowered, built)
+    return (f"array_distinct(regexp_extract_all({lowered_sql(field)},"
+            f" '(?s)(?=(.{{{size}}}))', 1))")
 
 
 def trigram_sql(field: str) -> str:
     """SQL: the distinct three-character windows of the lowered field."""
-    body = (f"CASE WHEN length(lowv) >= 3 THEN array_distinct(transform("
-            f"sequence(1, length(lowv) - 2), i -> substring(lowv, i, 3)))"
-            f" ELSE cast(array() as array<string>) END")
-    return bind(lowered_sql(field), "lowv", body)
+    return windows_sql(field, 3)

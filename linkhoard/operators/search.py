@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkhoard.functions.text import (MIN_TERM, ascii_fold, bind, fts_lower, highlight_sql,
+from linkhoard.functions.highlight import highlight
+from linkhoard.functions.text import (MIN_TERM, ascii_fold, bind, fts_lower,
                                       like_contains_pattern, lowered_sql, match_starts,
                                       py_fts_lower)
 
@@ -142,8 +143,9 @@ def sql_array(values: Sequence[str]) -> str:
 
 def highlighted(df: DataFrame, phrases_sql: str) -> DataFrame:
     """Wrap matches of the phrases (an SQL array of lowered phrases) in name and description."""
-    marked = {"name": F.expr(highlight_sql("name", phrases_sql)),
-              "description": F.expr(highlight_sql("description", phrases_sql))}
+    phrases = F.expr(phrases_sql)
+    marked = {"name": highlight(F.col("name"), phrases),
+              "description": highlight(F.col("description"), phrases)}
     return df.select(*[marked[c].alias(c) if c in marked else F.col(c) for c in df.columns])
 
 
@@ -173,8 +175,9 @@ def only_if_empty(fallback: DataFrame, primary: DataFrame) -> DataFrame:
                     .join(F.broadcast(probe), key, "left_anti").drop(key))
 
 
-def text_search(bookmarks: DataFrame, text: str) -> DataFrame:
-    """Highlighted full-text hits for all terms, or LIKE hits on the whole text if none.
+def text_search(bookmarks: DataFrame, text: str, highlight: bool = True) -> DataFrame:
+    """Full-text hits for all terms (highlighted unless ``highlight`` is false), or
+    LIKE hits on the whole text if there are none.
 
     Returns bookmark rows (without tags) with ``matched_by``.
     """
@@ -183,8 +186,9 @@ def text_search(bookmarks: DataFrame, text: str) -> DataFrame:
         cond = F.lit(True)
         for t in terms:
             cond = cond & Phrase(t).column()
-        hits = highlighted(bookmarks.where(cond),
-                           sql_array(sorted({py_fts_lower(t) for t in terms})))
+        hits = bookmarks.where(cond)
+        if highlight:
+            hits = highlighted(hits, sql_array(sorted({py_fts_lower(t) for t in terms})))
     else:
         hits = bookmarks.where(F.lit(False))
     hits = hits.withColumn("matched_by", F.lit("fts"))

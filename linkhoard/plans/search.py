@@ -121,11 +121,17 @@ SEARCH_LIKE_SQL = _search_sql(
 
 
 def search_text(spark: SparkSession, root: str, text: str = "quel lum") -> DataFrame:
-    """The main search: all words must match (highlighted), else a LIKE fallback."""
+    """The main search: all words must match (highlighted), else a LIKE fallback.
+
+    Hits are ranked on narrow rows; highlights are computed once, afterwards.
+    """
     c = Collection.read(spark, root)
-    rows = s.text_search(c.bookmarks, text)
-    ranked = _listing(c, rows, extra=("matched_by",))
-    return ranked.select("position", "matched_by", *ROW_COLUMNS)
+    hits = s.text_search(c.bookmarks, text, highlight=False)
+    ranked = _listing(c, hits.select(*ROW_COLUMNS[:-1], "matched_by"), extra=("matched_by",))
+    terms = s.sql_array(sorted({py_fts_lower(t) for t in s.text_terms(text)}))
+    marked = s.highlighted(ranked.where(F.col("matched_by") == "fts"), terms)
+    plain = ranked.where(F.col("matched_by") != "fts")
+    return marked.unionByName(plain).select("position", "matched_by", *ROW_COLUMNS)
 
 
 def with_all_tags(spark: SparkSession, root: str,

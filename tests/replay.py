@@ -244,3 +244,53 @@ def text_search(rows, text):
     if hits:
         return hits
     return {r["id"]: ("like", r["name"], r["description"]) for r in rows if like_hit(r, text)}
+
+
+def local_day(epoch: int, tz: str):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+    return dt.datetime.fromtimestamp(epoch, ZoneInfo(tz)).date()
+
+
+def valid_day(d):
+    import datetime as dt
+    import re
+    if d is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d):
+        return None
+    try:
+        return dt.date.fromisoformat(d)
+    except ValueError:
+        return None
+
+
+def answer_search_log(bookmarks, pairs, reqs):
+    """{query_id: [(id, matched_by, name, description)]} in result order."""
+    tags: dict = {}
+    for t, b in pairs:
+        tags.setdefault(b, set()).add(t)
+    order = sorted(bookmarks, key=lambda r: (-r["creation_time"], -r["id"]))
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    out = {}
+    for r in reqs:
+        q, d = r["q"], r["d"]
+        res = []
+        if d is not None:
+            day = valid_day(d)
+            tz = r["tz"] or "UTC"
+            if day is not None:
+                for b in order:
+                    ts = tags.get(b["id"], set())
+                    if ts and not any("private" in t.translate(fold) for t in ts) and \
+                            local_day(b["creation_time"], tz) == day:
+                        res.append((b["id"], "date", b["name"], b["description"]))
+        elif q is not None and q.startswith("# "):
+            want = q[2:].split(" ")
+            if "" not in want:
+                for b in order:
+                    if set(want) <= tags.get(b["id"], set()):
+                        res.append((b["id"], "tags", b["name"], b["description"]))
+        elif q is not None:
+            hits = text_search(order, q)
+            res = [(b["id"],) + hits[b["id"]] for b in order if b["id"] in hits]
+        out[r["query_id"]] = res
+    return out
