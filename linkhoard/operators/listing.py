@@ -5,8 +5,9 @@ Two physical shapes:
 * **Pages** (a fixed number of rows) use a top-k: only the id and the sort
   columns are read and filtered, ``orderBy().offset().limit()`` becomes a
   per-partition top-k merge (``TakeOrderedAndProject``), and the full rows and
-  tags are fetched for the page's ids alone (a broadcast of at most ``limit``
-  ids).  Pages deeper than :data:`TOPK_MAX` rows switch to a distributed rank.
+  tags are fetched for the page's ids alone, pushed to the scans as a literal
+  filter (at most ``limit`` ids).  Pages deeper than :data:`TOPK_MAX` rows
+  switch to a distributed rank.
 * **Whole listings** rank every row with :func:`rank_rows`, never in one task.
 """
 
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhoard.operators.ranking import newest_first, rank_bounded, rank_rows
-from linkhoard.operators.tagsets import (attach_tags_bounded, tag_summary, visible,
-                                         with_tags_and_privacy)
+from linkhoard.operators import tagsets
+from linkhoard.operators.tagsets import tag_summary, visible, with_tags_and_privacy
 from linkhoard.schemas import ROW_COLUMNS
 
 # Largest offset + limit served by a top-k; deeper pages rank all rows.
@@ -55,8 +56,13 @@ def visible_page(bookmarks: DataFrame, tags: DataFrame, p: int = 0, limit: int =
     else:
         ranked = rank_rows(keys, order, name="_r")
         top = ranked.where((F.col("_r") > offset) & (F.col("_r") <= offset + limit)).select("id")
-    rows = bookmarks.join(F.broadcast(top), "id")
-    rows = attach_tags_bounded(rows.select(*ROW_COLUMNS[:-1]), tags)
+    # At most ``limit`` ids: as a literal filter they reach the Parquet scans,
+    # whose row-group statistics then skip most of the table.
+    ids = [r.id for r in top.collect()]
+    rows = bookmarks.where(F.col("id").isin(ids)).select(*ROW_COLUMNS[:-1])
+    sets = tagsets.tag_sets(tags.where(F.col("bookmark_id").isin(ids)))
+    rows = rows.join(F.broadcast(sets), rows["id"] == sets["bookmark_id"], "left").select(
+        *ROW_COLUMNS[:-1], F.coalesce("tags", tagsets.empty_tags()).alias("tags"))
     return rank_bounded(rows, order).select(*LISTING_COLUMNS)
 
 

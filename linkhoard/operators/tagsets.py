@@ -82,27 +82,8 @@ def with_tags_and_privacy(bookmarks: DataFrame, tags: DataFrame) -> DataFrame:
                          F.coalesce("is_private", F.lit(False)).alias("is_private"))
 
 
-def visible_with_tags(bookmarks: DataFrame, tags: DataFrame) -> DataFrame:
-    """Non-private bookmarks with their tags (untagged ones included)."""
-    return (with_tags_and_privacy(bookmarks, tags)
-            .where(~F.col("is_private")).drop("is_private"))
-
-
 def tagged_only(bookmarks: DataFrame, tags: DataFrame) -> DataFrame:
     """Bookmarks with at least one tag, with their tags (inner join)."""
     sets = tag_sets(tags)
     joined = bookmarks.join(sets, bookmarks["id"] == sets["bookmark_id"], "inner")
     return joined.select(*ROW_COLUMNS)
-
-
-def attach_tags_bounded(rows: DataFrame, tags: DataFrame) -> DataFrame:
-    """Attach tag sets to a result with a fixed size bound (a page).
-
-    Only the tag rows of the page's ids are aggregated: the page's ids are
-    broadcast (their number is the page size) into a semi join on the tags.
-    """
-    ids = F.broadcast(rows.select(F.col("id").alias("bookmark_id")))
-    sets = tag_sets(tags.join(ids, "bookmark_id", "left_semi"))
-    joined = rows.join(F.broadcast(sets), rows["id"] == sets["bookmark_id"], "left")
-    return joined.select(*[c for c in rows.columns],
-                         F.coalesce("tags", empty_tags()).alias("tags"))
