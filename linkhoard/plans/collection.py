@@ -174,15 +174,17 @@ def export_rows(bookmarks: DataFrame, tags: DataFrame) -> DataFrame:
                        empty.alias("cover"), empty.alias("highlights"))
 
 
-def export_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def export_csv(spark: SparkSession, root: str, out_dir: str | None = None,
+               include_private: bool = True) -> DataFrame:
     """Export every bookmark as CSV with a header; returns the rows read back from the file.
 
     Fields holding commas, quotes or newlines are quoted, quotes doubled, and
     leading or trailing spaces kept, so the file reads back to the same rows.
     """
     c = Collection.read(spark, root)
+    rows = c.bookmarks if include_private else tagsets.visible(c.bookmarks, c.tags)
     folder = new_work_dir(spark, "export_csv", out_dir)
-    snapshots.write_csv(export_rows(c.bookmarks, c.tags), folder)
+    snapshots.write_csv(export_rows(rows, c.tags), folder)
     return snapshots.read_csv(spark, folder, export_schema())
 
 

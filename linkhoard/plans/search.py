@@ -16,6 +16,15 @@ from linkhoard.schemas import ROW_COLUMNS
 from linkhoard.sources.tables import Collection, read_table
 
 
+def _collection(spark: SparkSession, root: str, include_private: bool) -> Collection:
+    """The collection to search: all bookmarks, or only visible ones when private
+    bookmarks are excluded (searches show private bookmarks by default)."""
+    c = Collection.read(spark, root)
+    if include_private:
+        return c
+    return Collection(tagsets.visible(c.bookmarks, c.tags), c.tags, c.favorites)
+
+
 def _listing(c: Collection, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Matched bookmarks with tags, ranked newest first (private ones included)."""
     sets = tagsets.tag_sets(c.tags)
@@ -25,9 +34,10 @@ def _listing(c: Collection, rows: DataFrame, extra: Sequence[str] = ()) -> DataF
     return rank_listing(with_tags).select("position", *extra, *ROW_COLUMNS)
 
 
-def search_phrase(spark: SparkSession, root: str, text: str = "quel") -> DataFrame:
+def search_phrase(spark: SparkSession, root: str, text: str = "quel",
+                  include_private: bool = True) -> DataFrame:
     """Bookmarks whose name, url or description contains ``text``, ignoring case."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     return _listing(c, c.bookmarks.where(s.Phrase(text).column()))
 
 
@@ -57,9 +67,10 @@ def default_boolean() -> s.Predicate:
 
 
 def search_boolean(spark: SparkSession, root: str,
-                   predicate: s.Predicate | None = None) -> DataFrame:
+                   predicate: s.Predicate | None = None,
+                   include_private: bool = True) -> DataFrame:
     """Bookmarks satisfying a boolean combination of phrases (each in any field)."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     pred = predicate or default_boolean()
     return _listing(c, c.bookmarks.where(pred.column()))
 
@@ -70,9 +81,10 @@ SEARCH_BOOLEAN_SQL = _search_sql(
 
 
 def search_fields(spark: SparkSession, root: str, text: str = "quel",
-                  fields: Sequence[str] = ("name", "description")) -> DataFrame:
+                  fields: Sequence[str] = ("name", "description"),
+                  include_private: bool = True) -> DataFrame:
     """Bookmarks where ``text`` matches within the chosen fields only."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     chosen = tuple(f for f in fields if f in s.FIELDS)
     return _listing(c, c.bookmarks.where(s.Phrase(text, chosen).column()))
 
@@ -80,9 +92,10 @@ def search_fields(spark: SparkSession, root: str, text: str = "quel",
 SEARCH_FIELDS_SQL = _search_sql(_phrase_sql("quel", ("name", "description")))
 
 
-def search_anchored(spark: SparkSession, root: str, text: str = "quel") -> DataFrame:
+def search_anchored(spark: SparkSession, root: str, text: str = "quel",
+                    include_private: bool = True) -> DataFrame:
     """Bookmarks where some field begins with ``text``, ignoring case."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     return _listing(c, c.bookmarks.where(s.anchored(text)))
 
 
@@ -92,9 +105,10 @@ SEARCH_ANCHORED_SQL = _search_sql(
 
 
 def search_near(spark: SparkSession, root: str, a: str = "quel", b: str = "lum",
-                n: int = 10) -> DataFrame:
+                n: int = 10,
+                include_private: bool = True) -> DataFrame:
     """Bookmarks with ``a`` and ``b`` close together in the same field."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     return _listing(c, c.bookmarks.where(s.near(a, b, n)))
 
 
@@ -110,9 +124,10 @@ def search_highlight(spark: SparkSession, root: str,
     return s.highlighted(hits, s.sql_array(lowered)).select("id", "name", "description")
 
 
-def search_like(spark: SparkSession, root: str, text: str = "a_c") -> DataFrame:
+def search_like(spark: SparkSession, root: str, text: str = "a_c",
+                include_private: bool = True) -> DataFrame:
     """Pattern search over url, name and description, as the fallback search does."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     return _listing(c, c.bookmarks.where(s.like_any_field(text)))
 
 
@@ -120,12 +135,13 @@ SEARCH_LIKE_SQL = _search_sql(
     "(lower(url) LIKE '%a_c%' OR lower(name) LIKE '%a_c%' OR lower(description) LIKE '%a_c%')")
 
 
-def search_text(spark: SparkSession, root: str, text: str = "quel lum") -> DataFrame:
+def search_text(spark: SparkSession, root: str, text: str = "quel lum",
+                include_private: bool = True) -> DataFrame:
     """The main search: all words must match (highlighted), else a LIKE fallback.
 
     Hits are ranked on narrow rows; highlights are computed once, afterwards.
     """
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     hits = s.text_search(c.bookmarks, text, highlight=False)
     ranked = _listing(c, hits.select(*ROW_COLUMNS[:-1], "matched_by"), extra=("matched_by",))
     terms = s.sql_array(sorted({py_fts_lower(t) for t in s.text_terms(text)}))
@@ -135,9 +151,10 @@ def search_text(spark: SparkSession, root: str, text: str = "quel lum") -> DataF
 
 
 def with_all_tags(spark: SparkSession, root: str,
-                  tags: Sequence[str] = ("reading", "todo")) -> DataFrame:
+                  tags: Sequence[str] = ("reading", "todo"),
+                  include_private: bool = True) -> DataFrame:
     """Bookmarks carrying every listed tag exactly, private ones included."""
-    c = Collection.read(spark, root)
+    c = _collection(spark, root, include_private)
     ids = s.holders_of_all(c.tags, tags)
     return _listing(c, c.bookmarks.join(ids.withColumnRenamed("bookmark_id", "id"), "id",
                                         "left_semi"))

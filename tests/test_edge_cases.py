@@ -190,3 +190,14 @@ def test_csv_round_trip(spark, scratch_dir):
     assert sorted(back.collect()) == sorted(rows.collect())
     with open(next(__import__("glob").iglob(f"{scratch_dir}/csv/part-*")), encoding="utf-8") as f:
         assert f.readline().strip() == "title,note,excerpt,url,tags,created,cover,highlights"
+
+
+def test_search_can_leave_out_private(spark):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from linkhoard.plans import search as search_jobs
+    everything = {r.id for r in search_jobs.search_phrase(spark, root).collect()}
+    public = {r.id for r in search_jobs.search_phrase(spark, root, include_private=False).collect()}
+    hidden = {r.bookmark_id for r in spark.read.parquet(f"{root}/bookmark_tags.parquet")
+              .where("tag_name = 'private'").collect()}
+    assert public == everything - hidden and everything & hidden
