@@ -25,9 +25,11 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 SPECIAL_UPPER = "İΣ"
 SPECIAL_LOWER = "iσ"
 
+# Highlight markers around matched text.
 MARK_OPEN = "<mark>"
 MARK_CLOSE = "</mark>"
 
+# Full-text phrases shorter than this match nothing (trigram matching).
 MIN_TERM = 3
 
 

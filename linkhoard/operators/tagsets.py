@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkhoard.schemas import ROW_COLUMNS
 
+# The exact tag that hides a bookmark from listings and counts.
 PRIVATE = "private"
 
 

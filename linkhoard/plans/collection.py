@@ -10,6 +10,7 @@ from linkhoard.runtime import new_work_dir
 from linkhoard.sources import snapshots
 from linkhoard.sources.tables import Collection
 
+# Header of the eight-column bookmark exchange CSV, in file order.
 CSV_COLUMNS = ["title", "note", "excerpt", "url", "tags", "created", "cover", "highlights"]
 
 

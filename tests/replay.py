@@ -1,4 +1,4 @@
-"""Sequential, one-request-at-a-time replays used as brute-force references.
+"""Sequential, one-request-at-a-time versions of the jobs, used as brute-force checks.
 
 They follow the collection's rules literally with Python sets and dicts, on
 small inputs collected from the test tables.
