@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkhoard.runtime import stored
+
 _PART = "_rank_part"
 _IDX = "_rank_idx"
 _FIRST = "_rank_first"
@@ -52,7 +54,7 @@ def rank_rows(df: DataFrame, order: Sequence[str | Column],
     # shuffle may cut partitions differently.  The numbered rows are written
     # once to the reliable checkpoint folder; both the offsets and the final
     # join read those stored numbers, also after a lost executor.
-    keyed = keyed.checkpoint(eager=True).withColumn(_PART, F.shiftright(F.col(_IDX), 33))
+    keyed = stored(keyed).withColumn(_PART, F.shiftright(F.col(_IDX), 33))
     stats = keyed.groupBy(_PART, *group).agg(F.min(_IDX).alias(_FIRST),
                                              F.count(F.lit(1)).alias(_CNT))
     running = Window.partitionBy(*group).orderBy(_PART).rowsBetween(

@@ -7,6 +7,7 @@ file system on a cluster) unless the caller passes an explicit output folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,19 @@ def build_session(master: str = "local[*]", app_name: str = "linkhoard",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A single-machine session (``local[...]``) without one gets a private
+    temporary folder; a cluster session without one is an error, because
+    checkpoints must survive the loss of any executor's disk.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkhoard-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder, or pass an output folder")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 
@@ -63,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     sc = spark.sparkContext
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(folder)
+
+
+def stored(df):
+    """``df`` written once to the reliable checkpoint folder, lineage cut.
+
+    Used where a result is read by several later steps or where recomputing
+    it could differ (sampled range bounds); a lost executor re-reads the
+    stored files instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
