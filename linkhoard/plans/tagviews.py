@@ -90,7 +90,7 @@ def tag_names_json(spark: SparkSession, root: str, out_dir: str | None = None) -
     tags = read_table(spark, root, "bookmark_tags")
     names = visible_tag_names(tags)
     folder = new_work_dir(spark, "tag_names_json", out_dir)
-    write_json_array(names, "tag_name", folder)
+    write_json_array(names, "tag_name", f"{folder}/tag_names")
     return names
 
 

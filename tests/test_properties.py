@@ -78,3 +78,11 @@ def test_no_python_in_listing_and_tag_plans(spark):
                changes.tag_request_rejects(spark, root)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_tag_names_json_is_one_sorted_array(spark, scratch_dir):
+    root = data_root("sf0.01")
+    names = tagviews.tag_names_json(spark, root, out_dir=scratch_dir)
+    written = tagviews.read_json_array(f"{scratch_dir}/tag_names")
+    assert written == sorted([r.tag_name for r in names.collect()],
+                             key=lambda s: s.encode("utf-8"))
