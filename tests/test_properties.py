@@ -100,3 +100,19 @@ def test_replay_keeps_the_collection_consistent(spark, scratch_dir):
     assert len(windows) > 1
     start = spark.read.parquet(f"{root}/bookmarks.parquet").agg(F.max("id")).collect()[0][0]
     assert max(r.id for r in rows) >= start
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from linkhoard.plans import searchlog
+    root = data_root("sf0.01")
+
+    def run():
+        return (sorted(tagviews.format_creation_times(spark, root, tz="Asia/Kolkata").collect()),
+                sorted(searchlog.date_search_requests(spark, root).collect()))
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
