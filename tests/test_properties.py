@@ -116,3 +116,15 @@ def test_results_do_not_depend_on_the_session_zone(spark):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_deep_pages_use_the_distributed_rank(spark, monkeypatch):
+    """Past the top-k bound a page comes from the full ranking; the rows are the same."""
+    root = data_root("sf0.001")
+    c = Collection.read(spark, root)
+    shallow = [r.id for r in listing.visible_page(c.bookmarks, c.tags, 3, 40)
+               .orderBy("position").collect()]
+    monkeypatch.setattr(listing, "TOPK_MAX", 10)
+    deep = [r.id for r in listing.visible_page(c.bookmarks, c.tags, 3, 40)
+            .orderBy("position").collect()]
+    assert deep == shallow and len(deep) == 40
