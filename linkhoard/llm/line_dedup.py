@@ -111,8 +111,11 @@ def repeated_lines(docs: DataFrame, key: str, text: str, min_chars: int,
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
                         batches: int = BATCHES) -> DataFrame:
-    """``docs`` without repeated lines, plus ``n_lines`` (before) and ``n_dropped``."""
-    spark = docs.sparkSession
+    """``docs`` without repeated lines, plus ``n_lines`` (before) and ``n_dropped``.
+
+    The counts replace columns of these names.
+    """
+    spark, docs = docs.sparkSession, docs.drop("n_lines", "n_dropped")
     folder = f"{checkpoint_root(spark)}/line-runs-{uuid.uuid4().hex}"
     places = repeated_lines(docs, key, text, min_chars, min_documents).checkpoint()
     cuts = docs.select(F.percentile_approx(key, [k / batches for k in range(1, batches)], 1000)) \

@@ -108,7 +108,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def score_quality(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of class 1."""
+    """``docs`` with ``score``, the probability of class 1; it replaces a column of that name."""
+    docs = docs.drop("score")
     schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
     weights = docs.sparkSession.sparkContext.broadcast(model.folded())
 

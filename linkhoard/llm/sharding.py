@@ -47,7 +47,8 @@ def fill_slots(shards: list[str], slots: int = SLOTS) -> list[int]:
 
 def assign_shards(docs: DataFrame, keys: list[str], shards: list[str],
                   slots: int = SLOTS) -> DataFrame:
-    """``docs`` with the columns ``slot`` and ``shard``."""
+    """``docs`` with the columns ``slot`` and ``shard``, which replace columns of these names."""
+    docs = docs.drop("slot", "shard")
     owners = ",".join(str(owner) for owner in fill_slots(shards, slots))
     table = docs.sparkSession.range(1).select(
         F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "owner")) \
