@@ -38,6 +38,7 @@ from linkhoard.llm.words import NOT_BLANK, batches_of, mix, shingles, split_word
 FREQUENT = 1_000_000
 CENTRES = 1                # times that lists are compared with one member before pairs are formed
 RANGES = 32                # of hashes, for the suffix filter
+BROADCAST_IDS = 1_000_000  # ids of documents to compare: more are joined by a shuffle
 
 
 def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -81,7 +82,7 @@ def frequent_grams(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document: ``id, n`` (size of its set), ``class`` and ``prefix``."""
+    """Per document: ``id, n`` (size of its set), ``class``, ``prefix`` and counts in hash ranges."""
     frequent = frequent_grams(docs, text, size)
     order = np.argsort(frequent)
     known = docs.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
@@ -99,18 +100,43 @@ def profiles(docs: DataFrame, key: str, text: str, size: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in own], pa.int64()),
                  _classes(own),
-                 pa.array(prefixes, pa.list_(pa.int64()))], names=["id", "n", "class", "prefix"])
+                 pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array([np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+                           for x in own], pa.list_(pa.int32()))],
+                names=["id", "n", "class", "prefix", "ranges"])
 
     kind = docs.schema[key].dataType.simpleString()
+    schema = f"id {kind}, n long, class long, prefix array<long>, ranges array<int>"
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")) \
-               .mapInArrow(profile, f"id {kind}, n long, class long, prefix array<long>").checkpoint()
+               .mapInArrow(profile, schema).checkpoint()
 
 
 class _Verifier:
     """Compares pairs of classes on their full sets, each pair once."""
 
-    def __init__(self, sets: DataFrame, percent: int):
-        self.sets, self.percent, self.tested, self.links = sets, percent, None, None
+    def __init__(self, texts: DataFrame, known: DataFrame, size: int, percent: int):
+        """``texts``: ``id, text``; ``known``: their profiles."""
+        self.texts, self.size, self.percent = texts, size, percent
+        self.classes = known.select("class", "id", "ranges").where("id is not null") \
+                            .dropDuplicates(["class"]).checkpoint()
+        self.tested, self.links = None, None
+
+    def _full_sets(self, classes: DataFrame) -> DataFrame:
+        """``class, grams`` of the classes, from the text of one document of each."""
+        size = self.size
+
+        def full(batches):
+            for batch in batches_of(batches, "text"):
+                own = _sets(batch.column(0), size)
+                yield pa.RecordBatch.from_arrays(
+                    [_classes(own), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))],
+                    names=["class", "grams"])
+
+        ids = self.classes.join(classes, "class", "left_semi").select("id").distinct().checkpoint()
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        return self.texts.join(ids, "id", "left_semi").select("text") \
+                   .mapInArrow(full, "class long, grams array<long>").checkpoint()
 
     def add(self, pairs: DataFrame) -> None:
         """Verify ``pairs`` (``a, b, na, nb``) that are new."""
@@ -118,16 +144,18 @@ class _Verifier:
         if self.tested is not None:
             pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        close = pairs
         for side in "ab":
-            pairs = pairs.join(self.sets.select(F.col("class").alias(side),
-                                                F.col("ranges").alias(f"ranges_{side}")), side)
+            close = close.join(self.classes.select(F.col("class").alias(side),
+                                                   F.col("ranges").alias(f"ranges_{side}")), side)
         apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)),
                             F.lit(0), lambda total, x: total + x)
-        close = pairs.where(apart * (100 + self.percent) <= (F.col("na") + F.col("nb")) *
-                            (100 - self.percent)).select("a", "b", "na", "nb")
+        close = close.where(apart * (100 + self.percent) <= (F.col("na") + F.col("nb")) *
+                            (100 - self.percent)).select("a", "b", "na", "nb").checkpoint()
+        sets = self._full_sets(close.select(F.explode(F.array("a", "b")).alias("class")).distinct())
         for side in "ab":
-            close = close.join(self.sets.select(F.col("class").alias(side),
-                                                F.col("grams").alias(f"grams_{side}")), side)
+            close = close.join(sets.select(F.col("class").alias(side),
+                                           F.col("grams").alias(f"grams_{side}")), side)
         shared = F.size(F.array_intersect("grams_a", "grams_b"))
         links = close.where(shared * 100 >= (F.col("na") + F.col("nb") - shared) * self.percent) \
                      .select("a", "b").checkpoint()
@@ -158,23 +186,8 @@ def similar_classes(docs: DataFrame, known: DataFrame, key: str, text: str, size
                   .where("low < high").select("gram")
     lists = posts.join(shared, "gram", "left_semi").distinct().checkpoint()
 
-    def full(batches):
-        for batch in batches_of(batches, "text"):
-            own = _sets(batch.column(0), size)
-            ranges = [np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=RANGES) for x in own]
-            yield pa.RecordBatch.from_arrays(
-                [_classes(own), pa.array(ranges, pa.list_(pa.int32())),
-                 pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))],
-                names=["class", "ranges", "grams"])
-
-    ids = known.join(lists.select("class").distinct(), "class", "left_semi") \
-               .groupBy("class").agg(F.min("id").alias("_id")).select("_id").distinct().checkpoint()
-    sets = docs.select(F.col(key).alias("_id"), F.col(text).alias("text")) \
-               .join(ids, "_id", "left_semi").select("text") \
-               .mapInArrow(full, "class long, ranges array<int>, grams array<long>") \
-               .dropDuplicates(["class"]).checkpoint()
-
-    verifier = _Verifier(sets, percent)
+    verifier = _Verifier(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), known, size,
+                         percent)
     rest = lists.withColumn("component", F.col("class"))
     for step in range(CENTRES):
         centre = rest.groupBy("gram").agg(F.min(F.struct("pos", "class", "n", "component")).alias("c")) \
@@ -198,7 +211,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Per document: ``key, n_shingles, component_id`` (the smallest id that links reach)."""
     known = profiles(docs, key, text, size, percent)
     label = components(similar_classes(docs, known, key, text, size, percent))
-    known = known.drop("prefix").join(label, known["class"] == label["node"], "left") \
+    known = known.drop("prefix", "ranges").join(label, known["class"] == label["node"], "left") \
                  .select("id", "n", F.coalesce("component", "class").alias("component"))
     least = known.where("n > 0").groupBy("component").agg(F.min("id").alias("least"))
     return known.join(least, (known["component"] == least["component"]) & (known["n"] > 0), "left") \
