@@ -182,8 +182,8 @@ def similar_classes(docs: DataFrame, known: DataFrame, key: str, text: str, size
                     percent: int) -> DataFrame:
     """Links between classes that suffice for their components: ``a, b``."""
     posts = known.select("class", "n", F.posexplode("prefix").alias("pos", "gram"))
-    shared = posts.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
-                  .where("low < high").select("gram")
+    # a count is the least to send for each n-gram; lists of equal sets alone lead to no pairs
+    shared = posts.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
     lists = posts.join(shared, "gram", "left_semi").distinct().checkpoint()
 
     verifier = _Verifier(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), known, size,
