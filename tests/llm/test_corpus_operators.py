@@ -131,16 +131,16 @@ def test_notices_are_found_in_any_place(spark):
 
 def test_classifiers_learn_from_examples(spark):
     # invented texts: shouting stands for low quality, "grumble" for an insult
-    texts = [prose(i, 40) for i in range(240)]
+    texts = [prose(i, 40) for i in range(480)]
     texts = [t.upper() if i % 4 == 0 else t for i, t in enumerate(texts)]
     texts = [f"grumble {t} grumble {t[:20]} grumble" if i % 3 == 0 else t for i, t in enumerate(texts)] + [None, ""]
     docs = documents(spark, texts, 0)
-    labels = spark.createDataFrame([(i, int(i % 4 > 0), int(i % 3 == 0)) for i in range(160)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), int(i % 3 == 0)) for i in range(400)]
                                    + [(1, 0, 1), (2, None, None)], "doc_id long, quality int, toxic int")
     rows = quality.score_quality(docs, quality.train_quality(docs, labels)).collect()
-    assert np.mean([(r.score > 0.5) == (r.doc_id % 4 > 0) for r in rows if 160 <= r.doc_id < 240]) > 0.95
-    assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 242
+    assert np.mean([(r.score > 0.5) == (r.doc_id % 4 > 0) for r in rows if 400 <= r.doc_id < 480]) > 0.95
+    assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 482
     rows = toxicity.score_toxicity(docs, *toxicity.train_toxicity(docs, labels)).collect()
-    assert np.mean([(r.score > 0.5) == (r.doc_id % 3 == 0) for r in rows if 160 <= r.doc_id < 240]) > 0.95
-    assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 242
-    assert toxicity.score_toxicity(docs, *toxicity.train_toxicity(docs, labels.limit(0))).count() == 242
+    assert np.mean([(r.score > 0.5) == (r.doc_id % 3 == 0) for r in rows if 400 <= r.doc_id < 480]) > 0.95
+    assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 482
+    assert toxicity.score_toxicity(docs, *toxicity.train_toxicity(docs, labels.limit(0))).count() == 482
