@@ -123,11 +123,12 @@ def windows_sql(field: str, size: int) -> str:
     """SQL: the distinct ``size``-character windows of the lowered field.
 
     A zero-width lookahead with a capture group makes the regex engine emit
-    every overlapping window natively (``(?s)`` lets windows span newlines),
+    every overlapping window natively (``(?s)`` lets windows span newlines; the
+    last dot moves on by one whole character, also beyond U+FFFF),
     instead of one lambda call per character.
     """
     return (f"array_distinct(regexp_extract_all({lowered_sql(field)},"
-            f" '(?s)(?=(.{{{size}}}))', 1))")
+            f" '(?s)(?=(.{{{size}}})).', 1))")
 
 
 def trigram_sql(field: str) -> str:

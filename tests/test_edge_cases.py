@@ -9,7 +9,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import replay
 from linkhoard.functions.localtime import format_local_minute
+from linkhoard.functions.text import trigram_sql
 from linkhoard.functions.tags import entry_tag_set, split_tokens
 from linkhoard.operators import edits, ingest, listing, search, tagadmin, tagsets
 from linkhoard.operators.ranking import newest_first, rank_rows
@@ -127,6 +129,28 @@ def test_rename_collision_and_empty(spark):
     assert (counts.collect()[0].renamed, counts.collect()[0].kept) == (0, 0)
 
 
+def test_long_chains_of_renames_equal_a_sequential_replay(spark):
+    pairs = [("t000", 1), ("t050", 2), ("t099", 3), ("t000", 4), ("t100", 4), ("free", 5)]
+    admin = [(i, "rename", f"t{i:03d}", f"t{i + 1:03d}") for i in range(100)]
+    admin[30] = (30, "delete", "t099", None)
+    admin[31:31] = [(200, "rename", "t100", "t000"), (201, "favorite", "free", None)]
+    requests = [dict(zip(("seq", "action", "tag_name", "new_name"), r)) for r in admin]
+    requests += [{"seq": 202, "action": "rename", "tag_name": "t030", "new_name": "t031"}]
+    final, favorites, report = replay.replay_admin(pairs, [], requests)
+    tags, paths, got = tagadmin.replay_admin_requests(
+        _t(spark, pairs), spark.createDataFrame([], "path string"),
+        spark.createDataFrame([tuple(r.values()) for r in requests],
+                              "seq long, action string, tag_name string, new_name string"))
+    assert {(r.tag_name, r.bookmark_id) for r in tags.collect()} == final
+    assert {r.seq: (r.status, r.rows_changed) for r in got.collect()} == report
+    assert {r.path for r in paths.collect()} == favorites
+
+
+def test_windows_step_over_whole_characters(spark):
+    row = spark.createDataFrame([("a\U0001F600bc",)], "t string").selectExpr(trigram_sql("t")).first()
+    assert sorted(row[0]) == ["a\U0001F600b", "\U0001F600bc"]
+
+
 def test_delete_rejects_unknown_and_repeats(spark):
     b = _b(spark, [(1, "u1", "a", 1, ""), (2, "u2", "b", 2, "")])
     reqs = spark.createDataFrame([(1, 1), (2, 999), (3, 2), (4, 1)], "seq long, bookmark_id long")
@@ -181,7 +205,8 @@ def test_rank_rows_splits_hot_group(spark):
 
 def test_csv_round_trip(spark, scratch_dir):
     b = _b(spark, [(1, "u1", ' lead, "quoted"', 1, "line\nbreak, and \"q\" "),
-                   (2, "u2", "", 2, "")])
+                   (2, "u2", "", 2, ""),
+                   (3, "u3", "\\N", 3, "null")])
     t = _t(spark, [("a,b", 1), ("c", 1)])
     from linkhoard.plans.collection import export_rows, export_schema
     rows = export_rows(b, t)

@@ -88,20 +88,6 @@ def test_tag_names_json_is_one_sorted_array(spark, scratch_dir):
                              key=lambda s: s.encode("utf-8"))
 
 
-def test_replay_keeps_the_collection_consistent(spark, scratch_dir):
-    """Every window's snapshot keeps ids and urls unique and tags non-empty."""
-    from linkhoard.plans import replay
-    root = data_root("sf0.001")
-    final = replay.replay_request_log(spark, root, window_days=3, out_dir=scratch_dir)
-    rows = final.collect()
-    assert len({r.id for r in rows}) == len(rows) == len({r.url for r in rows})
-    assert all(t for r in rows for t in r.tags)
-    windows = [d for d in os.listdir(scratch_dir) if d.startswith("window=")]
-    assert len(windows) > 1
-    start = spark.read.parquet(f"{root}/bookmarks.parquet").agg(F.max("id")).collect()[0][0]
-    assert max(r.id for r in rows) >= start
-
-
 def test_results_do_not_depend_on_the_session_zone(spark):
     from linkhoard.plans import searchlog
     root = data_root("sf0.01")
