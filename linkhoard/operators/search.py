@@ -163,23 +163,13 @@ def text_terms(text: str) -> list[str]:
     return [t for t in text.split(" ") if len(t) >= MIN_TERM]
 
 
-def only_if_empty(fallback: DataFrame, primary: DataFrame) -> DataFrame:
-    """``fallback`` rows when ``primary`` has no rows, else nothing.
-
-    The gate is an anti join on a constant key against at most one row of
-    ``primary``, so no count reaches the driver.
-    """
-    key = "_gate"
-    probe = primary.select(F.lit(0).alias(key)).limit(1)
-    return (fallback.withColumn(key, F.lit(0))
-                    .join(F.broadcast(probe), key, "left_anti").drop(key))
-
-
 def text_search(bookmarks: DataFrame, text: str, highlight: bool = True) -> DataFrame:
     """Full-text hits for all terms (highlighted unless ``highlight`` is false), or
     LIKE hits on the whole text if there are none.
 
-    Returns bookmark rows (without tags) with ``matched_by``.
+    Whether there is a full-text hit is asked first, which ends at the first
+    one, so the plan holds only the scan that is needed.  Returns bookmark rows
+    (without tags) with ``matched_by``.
     """
     terms = text_terms(text)
     if terms:
@@ -187,13 +177,11 @@ def text_search(bookmarks: DataFrame, text: str, highlight: bool = True) -> Data
         for t in terms:
             cond = cond & Phrase(t).column()
         hits = bookmarks.where(cond)
-        if highlight:
-            hits = highlighted(hits, sql_array(sorted({py_fts_lower(t) for t in terms})))
-    else:
-        hits = bookmarks.where(F.lit(False))
-    hits = hits.withColumn("matched_by", F.lit("fts"))
-    like = bookmarks.where(like_any_field(text)).withColumn("matched_by", F.lit("like"))
-    return hits.unionByName(only_if_empty(like, hits))
+        if not hits.isEmpty():
+            if highlight:
+                hits = highlighted(hits, sql_array(sorted({py_fts_lower(t) for t in terms})))
+            return hits.withColumn("matched_by", F.lit("fts"))
+    return bookmarks.where(like_any_field(text)).withColumn("matched_by", F.lit("like"))
 
 
 def holders_of_all(tags: DataFrame, wanted: Sequence[str]) -> DataFrame:
