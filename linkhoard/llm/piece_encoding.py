@@ -41,17 +41,18 @@ class PieceMatcher:
         self.alphabet = np.unique(codes[codes > 0])
         self.bits = int(len(self.alphabet) + 1).bit_length()
         codes = np.where(codes > 0, np.searchsorted(self.alphabet, codes) + 1, 0)
-        self.low = self._keys(codes)
-        self.high = self._keys(np.where(codes > 0, codes, len(self.alphabet) + 1))
+        self.low = self._keys(codes.T)
+        self.high = self._keys(np.where(codes > 0, codes, len(self.alphabet) + 1).T)
 
-    def _keys(self, codes: np.ndarray) -> list[np.ndarray]:
+    def _keys(self, columns) -> list[np.ndarray]:
         """Columns of characters packed into as few numbers as hold them, in order."""
         together, keys = 63 // self.bits, []
-        for at in range(0, codes.shape[1], together):
-            key = np.zeros(len(codes), np.int64)
-            for k in range(at, min(at + together, codes.shape[1])):
-                key = (key << self.bits) | codes[:, k]
-            keys.append(key)
+        for k, column in enumerate(columns):
+            if k % together:
+                keys[-1] <<= self.bits
+                keys[-1] |= column
+            else:
+                keys.append(column.copy())
         return keys
 
     def edges(self, characters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -63,8 +64,8 @@ class PieceMatcher:
         place = np.minimum(np.searchsorted(self.alphabet, characters), len(self.alphabet) - 1)
         codes = np.where(self.alphabet[place] == characters, place + 1, 0)
         codes = np.concatenate([codes, np.zeros(self.pieces.longest, np.int64)])
-        wide = np.lib.stride_tricks.sliding_window_view(codes, self.pieces.longest)[:len(characters)]
-        keys = self._keys(np.where(np.arange(self.pieces.longest) < left[:, None], wide, 0))
+        keys = self._keys(np.where(k < left, codes[k:k + len(characters)], 0)
+                          for k in range(self.pieces.longest))
         suffixes = np.lexsort(keys[::-1])
         keys = [key[suffixes] for key in keys]
 
@@ -136,7 +137,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
 
     def encode(batches):
         matcher = cloudpickle.loads(model.value)
-        for batch in batches_of(batches, text):
+        for batch in batches_of(batches, text, 4 << 20):
             column = batch.column(batch.schema.get_field_index(text))
             characters, starts, bounds = segments(column.to_pylist())
             one, which = distinct_segments(characters, starts)
