@@ -95,7 +95,7 @@ def encode_words(matcher: PieceMatcher, characters: np.ndarray, start: np.ndarra
     ends = np.cumsum(size)
     begin = ends - size
     place = np.arange(int(size.sum())) - np.repeat(begin, size)
-    text = characters[np.repeat(start, size) + place]
+    text = characters[np.repeat(start, size) + place].astype(np.int64)
     source, length, piece = matcher.edges(text, np.repeat(size, size) - place)
     # state after each character of a word: its last piece (-1: none that could merge) and
     # where that piece begins; a word's first character has the state "nothing yet" ahead

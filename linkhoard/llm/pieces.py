@@ -15,6 +15,7 @@ import sentencepiece
 
 SPACE = "▁"                   # stands for a blank in pieces
 CHARACTERS = 1 << 21               # beyond every code point
+HASHED = 1 << 16                   # segments hashed at a time, which keeps temporary arrays small
 
 
 class Pieces:
@@ -120,7 +121,7 @@ def segments(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """
     full = [SPACE + x.replace(" ", SPACE) if x else "" for x in texts]
     size = np.array([len(x) for x in full], np.int64)
-    characters = np.frombuffer("".join(full).encode("utf-32-le"), np.uint32).astype(np.int64)
+    characters = np.frombuffer("".join(full).encode("utf-32-le"), np.uint32)
     blank = characters == ord(SPACE)
     first = blank.copy()
     first[1:] &= ~blank[:-1]
@@ -134,12 +135,15 @@ def distinct_segments(characters: np.ndarray, starts: np.ndarray) -> tuple[np.nd
     """One segment of each spelling, and the spelling of each segment."""
     factor = np.uint64(0x9E3779B97F4A7C15)
     size = np.diff(starts)
-    place = np.arange(len(characters)) - np.repeat(starts[:-1], size)
-    value = (characters.astype(np.uint64) + np.uint64(1)) * factor
-    value ^= value >> np.uint64(29)
-    value *= (place.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) | np.uint64(1)
-    value ^= value >> np.uint64(32)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * factor)])[starts]
-    _, one, which = np.unique(total[1:] - total[:-1] + size.astype(np.uint64),
-                              return_index=True, return_inverse=True)
+    hashes = np.zeros(len(size), np.uint64)
+    for a in range(0, len(size), HASHED):
+        edges, own = starts[a:a + HASHED + 1], size[a:a + HASHED]
+        value = (characters[edges[0]:edges[-1]].astype(np.uint64) + np.uint64(1)) * factor
+        value ^= value >> np.uint64(29)
+        place = np.arange(len(value)) - np.repeat(edges[:-1] - edges[0], own)
+        value *= (place.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) | np.uint64(1)
+        value ^= value >> np.uint64(32)
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * factor)])
+        hashes[a:a + HASHED] = np.diff(total[edges - edges[0]]) + own.astype(np.uint64)
+    _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
     return one, which
