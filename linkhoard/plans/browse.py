@@ -57,7 +57,11 @@ def browse_all_pages(spark: SparkSession, root: str, limit: int = 200) -> DataFr
     """Every page of the visible listing at once, labelled with page and position."""
     listing.check_limit(limit)
     c = Collection.read(spark, root)
-    ranked = listing.rank_listing(listing.visible_rows(c.bookmarks, c.tags))
+    return _in_pages(listing.rank_listing(listing.visible_rows(c.bookmarks, c.tags)), limit)
+
+
+def _in_pages(ranked: DataFrame, limit: int) -> DataFrame:
+    """Ranked rows with their page, counted from 0, and their position on it."""
     r0 = F.col("position") - 1
     return ranked.select((r0 / F.lit(limit)).cast("long").alias("page"),
                          (r0 % F.lit(limit) + 1).cast("long").alias("position"),
@@ -72,6 +76,26 @@ SELECT (r0 // 200)::BIGINT AS page, (r0 % 200 + 1)::BIGINT AS position, id, url,
 """
 
 
+def browse_all_pages_by_tags(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
+    """Every page of the visible listing sorted on tags, so bookmarks tagged alike stand together.
+
+    Untagged bookmarks come first; bookmarks with the same tags go by id, descending.
+    """
+    listing.check_limit(limit)
+    c = Collection.read(spark, root)
+    order = [F.size("tags") > 0, F.array_join("tags", ","), F.col("id").desc()]
+    return _in_pages(listing.rank_listing(listing.visible_rows(c.bookmarks, c.tags), order), limit)
+
+
+BROWSE_ALL_PAGES_BY_TAGS_SQL = f"""
+WITH {ROWS_CTE},
+r AS (SELECT *, row_number() OVER (ORDER BY len(tags) > 0, array_to_string(tags, ','), id DESC) - 1
+             AS r0 FROM rows WHERE NOT priv)
+SELECT (r0 // 200)::BIGINT AS page, (r0 % 200 + 1)::BIGINT AS position, id, url, name,
+       creation_time, description, tags FROM r
+"""
+
+
 def browse_page_by_name(spark: SparkSession, root: str, p: int = 0,
                         limit: int = 200) -> DataFrame:
     """Page ``p`` of visible bookmarks ordered by name (code point), then id descending."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkhoard.functions.localtime import format_local_minute
 from linkhoard.operators import tagsets
 from linkhoard.operators.ranking import rank_rows
+from linkhoard.operators.tagadmin import name_components
 from linkhoard.runtime import new_work_dir
 from linkhoard.sources.tables import Collection, read_table
 
@@ -39,6 +40,61 @@ SELECT tag_name, count(*)::BIGINT AS bookmarks_count FROM vt GROUP BY tag_name
 """
 
 
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """How many visible bookmarks carry each two tags together, to narrow a tag search.
+
+    Bookmarks with the same tags are counted first, so pairs are formed once
+    for each distinct tag set.
+    """
+    tags = read_table(spark, root, "bookmark_tags")
+    sets = (tagsets.tag_sets(_visible_tag_rows(tags).where(F.col("bookmark_id").isNotNull()))
+            .groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
+    firsts = sets.select("tags", "n", F.posexplode("tags").alias("at", "tag_name"))
+    pairs = firsts.select("tag_name", "n", F.explode(F.slice(
+        "tags", F.col("at") + 2, F.size("tags") - F.col("at") - 1)).alias("related_tag"))
+    return pairs.groupBy("tag_name", "related_tag").agg(F.sum("n").alias("bookmarks_count"))
+
+
+RELATED_TAGS_SQL = f"""
+WITH {VISIBLE_TAG_ROWS_CTE}, t AS (SELECT DISTINCT tag_name, bookmark_id FROM vt)
+SELECT a.tag_name, b.tag_name AS related_tag, count(*)::BIGINT AS bookmarks_count
+FROM t a JOIN t b ON a.bookmark_id = b.bookmark_id AND a.tag_name < b.tag_name GROUP BY 1, 2
+"""
+
+
+def tag_admin_components(spark: SparkSession, root: str) -> DataFrame:
+    """Tag names linked by renames, with the size of each group and its renames and deletions.
+
+    The admin replay handles such a group together, so this shows its largest task.
+    """
+    requests = read_table(spark, root, "tag_admin_requests")
+    renames = requests.where((F.col("action") == "rename") & F.col("tag_name").isNotNull()
+                             & (F.col("new_name") != ""))
+    deletes = requests.where(F.col("action") == "delete")
+    groups = name_components(renames.select(F.col("tag_name").alias("a"), F.col("new_name").alias("b"))) \
+        .select(F.col("name").alias("tag_name"), F.col("comp").alias("component"))
+    names = groups.groupBy("component").agg(F.count(F.lit(1)).alias("names"))
+    counts = (renames.select("tag_name").unionByName(deletes.select("tag_name"))
+              .groupBy("tag_name").agg(F.count(F.lit(1)).alias("n"))
+              .join(groups, "tag_name").groupBy("component").agg(F.sum("n").alias("requests")))
+    return groups.join(names, "component").join(counts, "component") \
+                 .select("tag_name", "component", "names", "requests")
+
+
+TAG_ADMIN_COMPONENTS_SQL = """
+WITH RECURSIVE l AS (SELECT tag_name, new_name FROM tag_admin_requests
+                     WHERE action = 'rename' AND tag_name IS NOT NULL AND new_name <> ''),
+e AS (SELECT tag_name AS a, new_name AS b FROM l UNION SELECT new_name, tag_name FROM l),
+r AS (SELECT a AS name, a AS met FROM e UNION SELECT r.name, e.b FROM r JOIN e ON e.a = r.met),
+c AS (SELECT name, min(met) AS component, count(*)::BIGINT AS names FROM r GROUP BY name),
+q AS (SELECT c.component, count(*)::BIGINT AS requests
+      FROM (SELECT tag_name FROM l UNION ALL
+            SELECT tag_name FROM tag_admin_requests WHERE action = 'delete') x
+      JOIN c ON c.name = x.tag_name GROUP BY 1)
+SELECT c.name AS tag_name, component, names, requests FROM c JOIN q USING (component)
+"""
+
+
 def visible_tag_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of tags shown in the tag listing."""
     tags = read_table(spark, root, "bookmark_tags")
