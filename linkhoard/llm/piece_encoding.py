@@ -27,6 +27,7 @@ from linkhoard.llm.pieces import SPACE, Pieces, distinct_segments, segments
 from linkhoard.llm.words import batches_of
 
 MODEL = "piece_bpe_32k.model"
+INDEXED = 1 << 15                  # distinct words indexed at a time, which bounds memory
 
 
 class PieceMatcher:
@@ -128,6 +129,18 @@ def encode_words(matcher: PieceMatcher, characters: np.ndarray, start: np.ndarra
     return result, np.append(bounds[np.searchsorted(at, begin)], bounds[-1])
 
 
+def encode_in_blocks(matcher: PieceMatcher, characters: np.ndarray, start: np.ndarray,
+                     size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``encode_words``, with one suffix array for each block of words."""
+    ids, bounds, done = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+    for a in range(0, len(start), INDEXED):
+        own, edges = encode_words(matcher, characters, start[a:a + INDEXED], size[a:a + INDEXED])
+        ids.append(own)
+        bounds.append(edges[1:] + done)
+        done += len(own)
+    return np.concatenate(ids), np.concatenate(bounds)
+
+
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``piece_ids``, which replaces a column of that name."""
     docs = docs.drop("piece_ids")
@@ -141,7 +154,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
             column = batch.column(batch.schema.get_field_index(text))
             characters, starts, bounds = segments(column.to_pylist())
             one, which = distinct_segments(characters, starts)
-            ids, edges = encode_words(matcher, characters, starts[one], np.diff(starts)[one])
+            ids, edges = encode_in_blocks(matcher, characters, starts[one], np.diff(starts)[one])
             count = np.diff(edges)[which]
             ends = np.concatenate([[0], np.cumsum(count)])
             ids = ids[np.arange(ends[-1]) + np.repeat(edges[which] - ends[:-1], count)]
