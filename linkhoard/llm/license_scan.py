@@ -6,7 +6,8 @@ every whole notice lies inside a window at most 2.5 times its size.  A window
 and a notice are compared by MinHash bands of one value each; ``band_count``
 gives the number that finds a notice of which ``CONTAINED`` is there with a
 probability of ``CERTAINTY``.  Notices met this way count if at least
-``CONTAINED`` of their own word runs do occur around the window.
+``CONTAINED`` of their own word runs do occur around the window.  Where licenses
+share a notice, the words at its place decide the name (``license_notices``).
 
 Words are runs of letters, digits and characters beyond ASCII; A-Z equal a-z.
 Null or empty texts, and texts of fewer than five words, hold no notice.
@@ -23,30 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkhoard.llm.license_notices import NOTICES, name_license, reach
 from linkhoard.llm.words import ALPHANUMERIC, batches_of, split_words, utf8
 
 SHINGLE = 5
 CONTAINED = 0.8
 CERTAINTY = 0.999
 
-# License identifiers and the notices that announce them.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms "
-                "of the GNU General Public License as published by the Free Software Foundation"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-            "without fee is hereby granted"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
-
 
 def band_count(similarity: float, certainty: float = CERTAINTY) -> int:
     """Bands of one MinHash value that meet at this Jaccard similarity with this probability."""
@@ -76,7 +60,8 @@ class Templates:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
         _, _, _, runs, bounds, _ = word_runs(pa.array([text for _, text in notices], pa.string()))
-        self.runs = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        self.runs, self.ranks = zip(*(np.unique(runs[a:b], return_index=True)
+                                      for a, b in zip(bounds[:-1], bounds[1:]))) if notices else ((), ())
         seeds = np.random.default_rng(11).integers(1, 1 << 62, BANDS).astype(np.uint64)
         self.factors = seeds * np.uint64(2) + np.uint64(1)
         self.classes: dict[int, list[int]] = {}
@@ -87,9 +72,11 @@ class Templates:
     def near(self, runs: np.ndarray):
         """Template and first word run of each window that shares a band value with it."""
         met: set[tuple[int, int, int]] = set()
-        for factor in self.factors:
+        for band, factor in enumerate(self.factors):
             hashed = runs * factor
             for size, members in self.classes.items():
+                if size == 1 and band:             # the first band meets every equal run
+                    continue
                 step = max(1, size // 4)
                 low = np.minimum.reduceat(hashed, np.arange(0, len(runs), step))
                 wide = -(-5 * size // 4 // step) if size > 1 else 1
@@ -106,13 +93,34 @@ class Templates:
                                for at in maybe[window[maybe] == wanted[k]])
         return sorted(met)
 
+    def copies(self, i: int, runs: np.ndarray) -> list[tuple[float, int, int, int]]:
+        """Copies of a notice among these word runs.
+
+        Given are the containment, the first and last run, and how many of the
+        notice's runs are missing before the first.  A copy ends where the
+        notice starts over; if no copy is whole enough then, as in a notice
+        with its parts swapped, all count as one.
+        """
+        own = self.runs[i]
+        places = np.flatnonzero(np.isin(runs, own))
+        rank = self.ranks[i][np.searchsorted(own, runs[places])]
+        for cuts in (np.flatnonzero(np.diff(rank) <= 0) + 1, []):
+            found = [(len(np.unique(runs[places[part]])) / len(own), int(places[part[0]]),
+                      int(places[part[-1]]), int(rank[part[0]]))
+                     for part in np.split(np.arange(len(places)), cuts) if len(part)]
+            if whole := [x for x in found if x[0] >= CONTAINED]:
+                return whole
+        return []
+
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key`` and ``notices``, an array of (license, start, end, containment).
 
-    ``start`` and ``end`` are in characters.  Each license is given once, at
-    its best match, the first of equal ones.
+    ``start`` and ``end`` are in characters and take in the words that decide
+    the license's name.  Each license is given once, at its best match, the
+    first of equal ones.  ``notices`` are pairs of a license, or a family of
+    ``license_notices.FAMILIES``, and its text.
     """
     match = T.StructType([T.StructField("license", T.StringType()), T.StructField("start", T.LongType()),
                           T.StructField("end", T.LongType()),
@@ -133,16 +141,20 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                           for x in (at, min(at + wide, len(runs)) - 1)}:
                     a = max(int(bounds[d]), at - len(own))
                     b = min(int(bounds[d + 1]), at + wide + len(own))
-                    places = a + np.flatnonzero(np.isin(runs[a:b], own))
-                    share = len(np.unique(runs[places])) / len(own)
-                    if share >= CONTAINED:
-                        found = (-share, int(places[0]), int(places[-1]))
-                        slot = (d, templates.names[i])
-                        best[slot] = min(best.get(slot, found), found)
+                    for share, low, high, missing in templates.copies(i, runs[a:b]):
+                        start, end = int(first[a + low]), int(first[a + high]) + SHINGLE
+                        lead = max(int(words.bounds[d]), start - missing)
+                        last = min(int(words.bounds[d + 1]), end + reach(templates.names[i]))
+                        name, told = name_license(templates.names[i], [
+                            bytes(data[words.start[w]:words.end[w]]).decode().lower()
+                            for w in range(lead, last)])
+                        if name:
+                            found = (-share, start, max(end, lead + told))
+                            best[d, name] = min(best.get((d, name), found), found)
             rows: list[list] = [[] for _ in range(batch.num_rows)]
             for (d, name), (share, a, b) in sorted(best.items()):
                 start, end = (len(bytes(data[offsets[d]:x]).decode())
-                              for x in (words.start[first[a]], words.end[first[b] + SHINGLE - 1]))
+                              for x in (words.start[a], words.end[b - 1]))
                 rows[d].append({"license": name, "start": start, "end": end, "containment": -share})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=schema.names)
 

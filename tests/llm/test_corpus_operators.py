@@ -129,6 +129,40 @@ def test_notices_are_found_in_any_place(spark):
     assert found == [["MPL-2.0"]] * 12 + [[]] * 4
 
 
+def test_notices_of_one_family_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+           "as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+           "above copyright notice. {} THIS SOFTWARE IS PROVIDED BY THE AUTHOR AS IS")
+    third = "3. Neither the name of the author may be used to endorse or promote products."
+    creative = "This work is licensed under a Creative Commons Attribution{} International License."
+    expected = {
+        gnu.format("program", "General Public License", 2): ["GPL-2.0"],
+        gnu.format("program", "General Public License", 3): ["GPL-3.0"],
+        gnu.format("program", "Affero General Public License", 3): ["AGPL-3.0"],
+        gnu.format("library", "Lesser General Public License", 2.1): ["LGPL-2.1"],
+        gnu.format("program", "General Public License", 2) + "\n"
+        + gnu.format("library", "Lesser General Public License", 3): ["GPL-2.0", "LGPL-3.0"],
+        "It is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "It is released under the GNU General Public License.": ["GPL"],
+        "you can redistribute it and/or modify it under the terms of our own contract": [],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(third): ["BSD-3-Clause"],
+        creative.format(" 4.0"): ["CC-BY-4.0"],
+        creative.format("-ShareAlike 4.0"): ["CC-BY-SA-4.0"],
+        creative.format("-NonCommercial-NoDerivatives 3.0"): ["CC-BY-NC-ND-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "The author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Released under the MIT License.": ["MIT"],
+    }
+    docs = documents(spark, [f"{prose(i, 9)}\n{text}\n{prose(i, 9)}" for i, text in enumerate(expected)])
+    rows = license_scan.scan_licenses(docs).orderBy("doc_id").collect()
+    assert dict(zip(expected, [[m.license for m in r.notices] for r in rows])) == expected
+
+
 def test_classifiers_learn_from_examples(spark):
     # invented texts: shouting stands for low quality, "grumble" for an insult
     texts = [prose(i, 40) for i in range(480)]
