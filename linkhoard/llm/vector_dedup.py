@@ -7,7 +7,7 @@ length, and each shard gets a hierarchical navigable small-world graph.  The
 vectors of every shard then search every shard of their label, each pair of
 shards in a task of its own.  A search whose beam is full of links is repeated
 with a wider one, in the end with the whole shard, and so are all searches of a pair of shards whose audit,
-an exhaustive search for some of its vectors, finds too many links missing.
+an exhaustive search for some of its vectors, finds a nearest neighbour or too many links missing.
 
 Tasks return counts and one connecting link for each vector rather than all
 pairs, so a crowd of near copies stays linear.  Vectors that are null, zero or
@@ -32,7 +32,7 @@ SHARD_ROWS = 4_000
 NEIGHBOURS = 12
 BEAM = 24
 RECALL = 0.98
-AUDITED = 100              # vectors of each shard pair that are searched exhaustively too
+AUDITED = 300              # vectors of each shard pair that are searched exhaustively too
 BLOCK = 512                # vectors searched at a time
 
 
@@ -156,8 +156,18 @@ def _links(graph: SmallWorld, queries: np.ndarray, similar: float) -> np.ndarray
             rows, beam = rows[hit.all(axis=1) & (beam < len(graph.unit))], beam * 4
 
     audited, beam = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int)), BEAM
-    q, v = np.nonzero(unit[audited] @ graph.unit.T >= nearly)
+    score = unit[audited] @ graph.unit.T
+    q, v = np.nonzero(score >= nearly)
     due = exact(audited[q], v).sum()
+    itself = audited if queries is graph.vectors else np.full(len(audited), -1)
+    score[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -2
+    nearest = score.max(axis=1)
+    while beam * 16 <= len(graph.unit):          # few vectors may link, but each has a nearest one
+        found, score = graph.search(unit[audited], beam)
+        score[found == itself[:, None]] = -2
+        if (score.max(axis=1) >= nearest - 1e-5).all():      # a few missing ones would be chance
+            break
+        beam *= 4
     search(audited, beam)
     while linked[audited].sum() < RECALL * due and beam < len(graph.unit):
         beam *= 2

@@ -96,6 +96,18 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(401, 407))
 
 
+def test_rare_links_between_large_shards_are_found():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3, 64))[rng.integers(0, 3, 8000)] + 0.25 * rng.normal(size=(8000, 64))
+    own, others = vectors[:4000].astype(np.float32), vectors[4000:].astype(np.float32)
+    near = own[rng.choice(4000, 300, False)]
+    others[rng.choice(4000, 300, False)] = near + 0.15 * near.std(axis=1, keepdims=True) * rng.normal(size=near.shape)
+    a, b = (x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True) for x in (own, others))
+    links = a @ b.T >= 0.98
+    found = vector_dedup._links(vector_dedup.SmallWorld(others), own, 0.98)
+    assert not (found & ~links).any() and found.sum() >= 0.98 * links.sum() > 0
+
+
 def test_pieces_equal_those_of_the_tokenizer(spark):
     texts = [None, "", " ", "  two  blanks\n", "naïve 日本 😀\x00", "a" * 300, prose(5, 200), "=== --- ..."]
     docs, path = documents(spark, texts), model_file()
