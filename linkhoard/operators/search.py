@@ -99,36 +99,33 @@ def anchored(text: str, fields: Sequence[str] = FIELDS) -> Column:
     return out
 
 
-def near(a: str, b: str, n: int = 10, fields: Sequence[str] = FIELDS) -> Column:
-    """Occurrences of ``a`` and ``b`` in one field, the later starting at most
-    ``n - 2`` characters after the earlier ends (overlaps qualify).
-
-    The lowered field is bound once per row (:func:`bind`).  A start
-    ``y`` of ``b`` qualifies against a start ``x`` of ``a`` exactly when it lies
-    in ``[x, x + len(a) + gap]`` or ``[x - len(b) - gap, x - 1]``; the windows
-    of all ``x`` are expanded once and compared with the starts of ``b`` by the
-    native ``arrays_overlap``, instead of a nested loop over both lists.
+def near(phrases: Sequence[str], n: int = 10, fields: Sequence[str] = FIELDS) -> Column:
+    """Occurrences of all ``phrases`` in one field, the last to start at most
+    ``n - 2`` characters after the end of each other one (overlaps qualify).
+
+    A single phrase only has to occur; no phrases match nothing.  The lowered
+    field and the starts of each phrase are bound once per row (:func:`bind`).
+    For each start that may be the last, the window in which another phrase has
+    to start is compared with that phrase's starts by the native ``arrays_overlap``.
     """
-    if len(a) < MIN_TERM or len(b) < MIN_TERM:
+    if not phrases or any(p is None or len(p) < MIN_TERM for p in phrases):
         return F.lit(False)
-    la, lb = py_fts_lower(a), py_fts_lower(b)
-    gap = n - 2
-    ranges = []
-    if len(la) + gap >= 0:
-        ranges.append(f"sequence(x, x + {len(la) + gap})")
-    if len(lb) + gap >= 1:
-        ranges.append(f"sequence(x - {len(lb) + gap}, x - 1)")
-    if not ranges:
+    lowered = sorted({py_fts_lower(p) for p in phrases})
+    reach = [len(p) + n - 2 for p in lowered]
+    last = []
+    for k in range(len(lowered)):
+        others = [j for j in range(len(lowered)) if j != k]
+        if all(reach[j] >= 0 for j in others):
+            close = " AND ".join(f"arrays_overlap(sequence(y - {reach[j]}, y), hits[{j}])" for j in others)
+            last.append(f"exists(hits[{k}], y -> {close or 'true'})")
+    if not last:
         return F.lit(False)
-    window = "concat(" + ", ".join(ranges) + ")" if len(ranges) > 1 else ranges[0]
+    held = " AND ".join(f"contains(lowv, {_sql_str(p)})" for p in lowered)
+    starts = "array(" + ", ".join(match_starts("lowv", _sql_str(p)) for p in lowered) + ")"
+    body = f"CASE WHEN {held} THEN {bind(starts, 'hits', ' OR '.join(last))} ELSE false END"
     out = F.lit(False)
     for f in fields:
-        low = "lowv"
-        body = (f"CASE WHEN contains(lowv, {_sql_str(la)}) AND contains(lowv, {_sql_str(lb)})"
-                f" THEN coalesce(arrays_overlap(flatten(transform("
-                f"{match_starts(low, _sql_str(la))}, x -> {window})),"
-                f" {match_starts(low, _sql_str(lb))}), false) ELSE false END")
-        out = out | F.expr(bind(lowered_sql(f), low, body))
+        out = out | F.coalesce(F.expr(bind(lowered_sql(f), "lowv", body)), F.lit(False))
     return out
 
 

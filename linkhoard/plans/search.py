@@ -106,10 +106,11 @@ SEARCH_ANCHORED_SQL = _search_sql(
 
 def search_near(spark: SparkSession, root: str, a: str = "quel", b: str = "lum",
                 n: int = 10,
-                include_private: bool = True) -> DataFrame:
-    """Bookmarks with ``a`` and ``b`` close together in the same field."""
+                include_private: bool = True,
+                phrases: Sequence[str] | None = None) -> DataFrame:
+    """Bookmarks with ``a`` and ``b``, or all of ``phrases`` if given, close together in the same field."""
     c = _collection(spark, root, include_private)
-    return _listing(c, c.bookmarks.where(s.near(a, b, n)))
+    return _listing(c, c.bookmarks.where(s.near([a, b] if phrases is None else phrases, n)))
 
 
 def search_highlight(spark: SparkSession, root: str,

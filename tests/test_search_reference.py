@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import replay
 from conftest import data_root
+from linkhoard.operators.search import near
 from linkhoard.plans import searchlog, search
 
 
@@ -29,6 +31,17 @@ def test_highlight_and_near(spark):
     assert got == {b["id"] for b in books if replay.near_hit(b, "quel", "lum", 10)}
 
 
+def test_near_takes_any_number_of_phrases(spark):
+    rows = [(1, "one two three", ""), (2, "three ONE two", ""), (3, "one two", "three"),
+            (4, "one two, and much later three", ""), (5, "one", None), (6, None, "two")]
+    table = spark.createDataFrame(rows, "id long, name string, description string").withColumn("url", F.lit(""))
+    for phrases, n, want in ((["one", "two", "three"], 10, {1, 2}), (["one", "two", "three"], 7, {1, 2}),
+                             (["one", "two", "three"], 6, set()), (["One"], 10, {1, 2, 3, 4, 5}),
+                             (["two", "one"], 3, {1, 2, 3, 4}), (["one", "one"], 0, {1, 2, 3, 4, 5}),
+                             ([], 10, set()), (["one", "tw"], 10, set())):
+        assert {r.id for r in table.where(near(phrases, n)).collect()} == want, (phrases, n)
+
+
 @pytest.mark.parametrize("text", ["quel lum", "be", "50%", "a_c", "example.com", "zzzqqq",
                                   "RUB LOLUM QUELL", '"ka lo"', "o'reilly", "  rugraren  "])
 def test_text_search(spark, text):
