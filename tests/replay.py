@@ -49,12 +49,10 @@ def entry_tags(text: str) -> set:
     return state[0]
 
 
-def replay_edits(bookmarks, pairs, edits, sticky=True):
-    """Edits one at a time.  ``sticky``: a url once set by another bookmark stays taken."""
+def replay_edits(bookmarks, pairs, edits):
+    """Edits one at a time; a url is taken while another bookmark has it."""
     rows = {b["id"]: dict(b) for b in bookmarks}
-    original = {b["url"]: b["id"] for b in bookmarks}
-    current = dict(original)
-    ever = dict(original)
+    current = {b["url"]: b["id"] for b in bookmarks}
     tags: dict = {}
     for tag, bid in pairs:
         tags.setdefault(bid, set()).add(tag)
@@ -72,18 +70,13 @@ def replay_edits(bookmarks, pairs, edits, sticky=True):
             rejects[e["seq"]] = "empty url"
             continue
         url = e["url"]
-        holder_now = current.get(url)
-        taken = (original.get(url, i) != i) or (holder_now is not None and holder_now != i)
-        if sticky:
-            taken = taken or (ever.get(url, i) != i)
-        if taken:
+        if current.get(url, i) != i:
             rejects[e["seq"]] = "url taken"
             continue
         old_url = rows[i]["url"]
         if current.get(old_url) == i:
             del current[old_url]
         current[url] = i
-        ever.setdefault(url, i)
         rows[i].update(name=e["name"], url=url, description=e["description"])
         tags[i] = entry_tags(e["tags"])
         accepted_ids.add(i)

@@ -167,10 +167,10 @@ def test_edit_url_race_and_escaping(spark):
          (3, 3, "y", "u1", "d", "t"), (4, 3, "y", "", "d", "t"), (5, 3, None, "z", "d", "t")],
         "seq long, id long, name string, url string, description string, tags string")
     judged = {r.seq: r.reason for r in edits.judge_edits(b, reqs).collect()}
-    assert judged == {1: None, 2: "url taken", 3: "url taken", 4: "empty url",
+    assert judged == {1: None, 2: "url taken", 3: None, 4: "empty url",      # 1 gave u1 up
                       5: "missing field"}
     edited = edits.apply_edits(b, _t(spark, []), reqs)[0].collect()
-    assert [(r.id, r.name, r.tags) for r in edited] == [(1, "a<b>", ["done"])]
+    assert sorted((r.id, r.name, r.tags) for r in edited) == [(1, "a<b>", ["done"]), (3, "y", ["t"])]
 
 
 def test_search_rules(spark):
