@@ -31,6 +31,8 @@ TAG_ADMIN_REQUESTS = _struct(("seq", LONG), ("action", STR), ("tag_name", STR),
 SEARCH_REQUESTS = _struct(("query_id", LONG), ("q", STR), ("d", STR), ("tz", STR),
                           ("sent_at", TS))
 AUTOCOMPLETE_INPUTS = _struct(("input_id", LONG), ("input", STR))
+NEAR_REQUESTS = _struct(("query_id", LONG), ("phrases", T.ArrayType(STR)), ("distance", LONG),
+                        ("sent_at", TS))
 
 TABLES = {
     "bookmarks": BOOKMARKS,
@@ -43,6 +45,7 @@ TABLES = {
     "tag_admin_requests": TAG_ADMIN_REQUESTS,
     "search_requests": SEARCH_REQUESTS,
     "autocomplete_inputs": AUTOCOMPLETE_INPUTS,
+    "near_requests": NEAR_REQUESTS,
 }
 
 # Column order of a bookmark row carrying its tag set.
