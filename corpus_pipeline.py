@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,37 +22,54 @@ from linkhoard.runtime import checkpoint_root
 LEAST_QUALITY = 0.3
 
 
-def _resized(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with lengths that fit the changed texts."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``.
+
+    Columns besides id and text are renamed meanwhile, so that none is lost to
+    an operator's own; ``n_chars`` is measured again.
+    """
+    aside = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    changed = change(docs.withColumnsRenamed(aside)).select(
+        *(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+    if "n_chars" in aside:
+        size = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(size))
+    return changed
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    model = quality.train_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    """Drop documents that the quality classifier rejects; null and empty texts are scored too."""
+    def good(rows: DataFrame) -> DataFrame:
+        model = quality.train_quality(rows, spark.read.parquet(f"{root}/labels.parquet"))
+        return quality.score_quality(rows, model).where(F.col("score") >= LEAST_QUALITY)
+
+    return _changed(docs, good)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut lines that many documents repeat."""
-    return _resized(line_dedup.drop_repeated_lines(docs), docs)
+    """Cut lines that many documents repeat; null texts stay null."""
+    return _changed(docs, line_dedup.drop_repeated_lines)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word runs that overlap by 80 %."""
-    return ngram_join.keep_one_of_each(docs).select(docs.columns)
+    """Keep one document of each group of near copies: five-word runs that overlap by 80 %.
+
+    Texts without words are copies of nothing.
+    """
+    return _changed(docs, ngram_join.keep_one_of_each)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of benchmark items."""
-    return _resized(decontamination.cut_passages(
-        docs, spark.read.parquet(f"{root}/benchmark.parquet")), docs)
+    """Cut passages of benchmark items; null texts stay null."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    return _changed(docs, lambda rows: decontamination.cut_passages(rows, items))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of what remains; the tokenizer lies in the folder ``TOKENIZER_DIR`` names."""
+    """Token ids of what remains; the tokenizer lies in the folder ``TOKENIZER_DIR`` names.
+
+    Null and empty texts have none.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
     return piece_encoding.encode_documents(docs.select("doc_id", "text"), model) \
         .select("doc_id", "piece_ids")
@@ -68,6 +86,8 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the stored documents; one row of token ids per document kept."""
+    if not os.environ.get("TOKENIZER_DIR"):      # known before the first stage runs, not after hours
+        raise RuntimeError("set TOKENIZER_DIR to the folder of the tokenizer files")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
