@@ -6,9 +6,10 @@ key of at least ``min_chars`` characters that occurs in at least
 the largest id; everywhere else they go.
 
 Documents pass in batches, largest ids first.  :class:`LineRuns` remembers the
-lines met so far as sorted runs of hashes: each batch is merged against the
-runs, lines that no run holds stay where they are and form a run of their own,
-and runs are compacted level by level, so few are ever read.
+lines met so far as sorted runs of hashes, each with the document that keeps it.
+Each batch is merged against the runs: lines that no run holds stay where they
+are and form a run of their own, the others only count.  Runs are compacted
+level by level, so few are ever read.  The runs say in the end which lines repeat.
 
 Null or empty texts are one empty line.  Rows that share an id count as one
 document.  A row without an id takes no part and keeps all its lines.
@@ -43,15 +44,17 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 class LineRuns:
-    """Sorted runs of line hashes with the document that keeps each line.
+    """Sorted runs of line hashes: ``line``, its ``keeper`` and the ``documents`` of its first batch.
 
     A line is in one run at most.  Runs are Parquet folders below ``folder``;
     level 0 holds those of single batches, each higher level merged ones.
+    Documents of later batches are counted beside the runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fan_in: int = FAN_IN):
         self.spark, self.folder, self.fan_in = spark, folder, fan_in
         self.levels: list[list[str]] = [[]]
+        self.counts: list[str] = []
 
     def _write(self, lines: DataFrame, level: int) -> None:
         path = f"{self.folder}/level{level}-{uuid.uuid4().hex}"
@@ -61,22 +64,35 @@ class LineRuns:
         self.levels[level].append(path)
 
     def lines(self) -> DataFrame | None:
-        """All lines met so far: ``line, keeper``; None before the first batch."""
+        """All lines met so far; None before the first batch."""
         paths = [p for level in self.levels for p in level]
         return self.spark.read.parquet(*paths) if paths else None
 
     def add(self, batch: DataFrame) -> None:
         """Take in a batch (``line, doc``): new lines go to its largest document."""
-        own = batch.groupBy("line").agg(F.max("doc").alias("keeper"))
-        met = self.lines()
+        own, met = batch.groupBy("line").agg(F.max("doc").alias("keeper"), F.count(F.lit(1)).alias("documents")), self.lines()
         if met is not None:
-            own = own.join(met.select("line").hint("merge"), "line", "left_anti")
+            own = own.checkpoint()
+            met = met.select("line").hint("merge")
+            self.counts.append(f"{self.folder}/counts-{len(self.counts)}")
+            own.join(met, "line", "left_semi").select("line", "documents").write.parquet(self.counts[-1])
+            own = own.join(met, "line", "left_anti")
         self._write(own, 0)
         for level, runs in enumerate(self.levels):
             if len(runs) >= self.fan_in:
                 self._write(self.spark.read.parquet(*runs).repartition("line"), level + 1)
                 self.levels[level] = []
 
+    def repeated(self, least: int) -> DataFrame:
+        """``line, keeper`` for lines in at least ``least`` documents, stored."""
+        lines = self.lines()
+        if self.counts:
+            later = self.spark.read.parquet(*self.counts).groupBy("line").agg(F.sum("documents").alias("later"))
+            lines = lines.join(later, "line", "left").fillna(0, ["later"]) \
+                         .withColumn("documents", F.col("documents") + F.col("later"))
+        lines.where(F.col("documents") >= least).select("line", "keeper").write.parquet(f"{self.folder}/repeated")
+        return self.spark.read.parquet(f"{self.folder}/repeated")
+
 
 def _line_places(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
     """``line, doc`` for every countable line, once per row."""
@@ -99,13 +115,12 @@ def _line_places(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFr
                .select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(places, schema)
 
 
-def repeated_lines(docs: DataFrame, key: str, text: str, min_chars: int,
-                   min_documents: int) -> DataFrame:
-    """``line, doc`` for the lines that at least ``min_documents`` documents hold."""
-    places = _line_places(docs, key, text, min_chars).distinct().checkpoint()
-    often = places.groupBy("line").agg(F.count(F.lit(1)).alias("n")) \
-                  .where(F.col("n") >= min_documents).select("line")
-    return places.join(often, "line", "left_semi")
+def batched_places(docs: DataFrame, key: str, text: str, min_chars: int, batches: int) -> DataFrame:
+    """``line, doc, batch``, once per document; batch 0 has the largest ids."""
+    parts = max(batches, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return _line_places(docs, key, text, min_chars).repartitionByRange(parts, F.desc("doc")) \
+        .withColumn("batch", F.floor(F.spark_partition_id() * batches / parts)) \
+        .distinct().checkpoint()             # ranges are drawn from a sample: they must not change
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -117,19 +132,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     spark, docs = docs.sparkSession, docs.drop("n_lines", "n_dropped")
     folder = f"{checkpoint_root(spark)}/line-runs-{uuid.uuid4().hex}"
-    places = repeated_lines(docs, key, text, min_chars, min_documents).checkpoint()
-    cuts = docs.select(F.percentile_approx(key, [k / batches for k in range(1, batches)], 1000)) \
-               .first()[0] or []
-    runs, upper = LineRuns(spark, folder), None
-    for lower in [*sorted(set(cuts), reverse=True), None]:
-        batch = places
-        if upper is not None:
-            batch = batch.where(F.col("doc") < upper)
-        if lower is not None:
-            batch = batch.where(F.col("doc") >= lower)
-        runs.add(batch)
-        upper = lower
-    surplus = places.join(runs.lines(), "line").where("doc != keeper") \
+    places, runs = batched_places(docs, key, text, min_chars, batches), LineRuns(spark, folder)
+    for batch in range(batches):
+        runs.add(places.where(F.col("batch") == batch).select("line", "doc"))
+    surplus = places.join(runs.repeated(min_documents), "line").where("doc != keeper") \
                     .groupBy("doc").agg(F.collect_list("line").alias("_surplus"))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()),
                            T.StructField("n_dropped", T.LongType())])
