@@ -118,7 +118,7 @@ def _line_places(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFr
 def batched_places(docs: DataFrame, key: str, text: str, min_chars: int, batches: int) -> DataFrame:
     """``line, doc, batch``, once per document; batch 0 has the largest ids."""
     parts = max(batches, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return _line_places(docs, key, text, min_chars).repartitionByRange(parts, F.desc("doc")) \
+    return _line_places(docs, key, text, min_chars).checkpoint().repartitionByRange(parts, F.desc("doc")) \
         .withColumn("batch", F.floor(F.spark_partition_id() * batches / parts)) \
         .distinct().checkpoint()             # ranges are drawn from a sample: they must not change
 
