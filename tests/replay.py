@@ -287,3 +287,70 @@ def answer_search_log(bookmarks, pairs, reqs):
             res = [(b["id"],) + hits[b["id"]] for b in order if b["id"] in hits]
         out[r["query_id"]] = res
     return out
+
+
+def replay_all_logs(bookmarks, pairs, favorites, dumps, edits, deletes, tag_requests, admin, seen=lambda *state: None):
+    """All logs in one order, one event at a time; returns ``(rows by url, tag sets by id, favorites, rejects)``.
+
+    ``seen`` is called with the time, the rows and the tag sets after each event.
+    """
+    rows = {b["id"]: dict(b) for b in bookmarks}
+    by_url = {b["url"]: b["id"] for b in bookmarks}
+    state: dict = {}
+    for tag, bid in pairs:
+        state.setdefault(bid, set()).add(tag)
+    favorites, rejects = set(favorites), set()
+    newest = max([0, *rows, *state, *(r["id"] for r in edits),
+                  *(r["bookmark_id"] for log in (deletes, tag_requests) for r in log)])
+    events = [(d["submitted_at"], 0, d["file"], d) for d in dumps]
+    for kind, log in enumerate((edits, deletes, tag_requests, admin), 1):
+        events += [(r["sent_at"], kind, r["seq"], r) for r in dedupe_by_seq(log)]
+    for at, kind, key, r in sorted(events, key=lambda e: e[:3]):
+        if kind == 0:
+            for pos, name, url_line in dump_pairs(r["content"]):
+                url, _, rest = url_line.partition(" ")
+                if url == "":
+                    rejects.add((kind, key, pos))
+                    continue
+                if url not in by_url:
+                    newest += 1
+                    by_url[url] = newest
+                    rows[newest] = dict(id=newest, url=url, creation_time=int(at.timestamp()), description="",
+                                        name=(name or url).replace("<", "&lt").replace(">", "&gt"))
+                for t in sorted({t for t in rest.split(" ") + r["batch_tags"].split(" ") if t}):
+                    add_tag(state, by_url[url], t.lower())
+        elif kind == 1:
+            row = rows.get(r["id"])
+            if row is None or any(r[f] is None for f in ("name", "url", "description", "tags")) or r["url"] == "" \
+                    or by_url.get(r["url"], r["id"]) != r["id"]:
+                rejects.add((kind, key, None))
+                continue
+            del by_url[row["url"]]
+            by_url[r["url"]] = r["id"]
+            row.update(name=r["name"], url=r["url"], description=r["description"])
+            state[r["id"]] = entry_tags(r["tags"])
+        elif kind == 2:
+            if r["bookmark_id"] not in rows:
+                rejects.add((kind, key, None))
+                continue
+            del by_url[rows.pop(r["bookmark_id"])["url"]]
+            state.pop(r["bookmark_id"], None)
+        elif kind == 3:
+            if r["bookmark_id"] not in rows:
+                rejects.add((kind, key, None))
+            elif r["tag"].startswith("-"):
+                state.get(r["bookmark_id"], set()).discard(r["tag"][1:])
+            else:
+                add_tag(state, r["bookmark_id"], r["tag"])
+        elif r["action"] == "favorite":
+            favorites.add("/tags/" + r["tag_name"])
+        elif r["action"] == "rename" and not r["new_name"]:
+            rejects.add((kind, key, None))
+        else:
+            for ts in state.values():
+                if r["tag_name"] in ts and (r["action"] == "delete" or r["new_name"] not in ts):
+                    ts.discard(r["tag_name"])
+                    if r["action"] == "rename":
+                        ts.add(r["new_name"])
+        seen(at, rows, state)
+    return {row["url"]: row for row in rows.values()}, state, favorites, rejects
