@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from linkhoard.llm import (decontamination, license_scan, line_dedup, ngram_join, piece_encoding,
                            quality, sharding, token_counts, toxicity, vector_dedup)
@@ -190,3 +191,16 @@ def test_classifiers_learn_from_examples(spark):
     assert np.mean([(r.score > 0.5) == (r.doc_id % 3 == 0) for r in rows if 400 <= r.doc_id < 480]) > 0.95
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 482
     assert toxicity.score_toxicity(docs, *toxicity.train_toxicity(docs, labels.limit(0))).count() == 482
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """A word of only 60 among 7,000 toxic texts counts, whichever ids hold them (texts made up for the test)."""
+    ids = [r.id for r in spark.range(14_000).orderBy(F.xxhash64("id")).collect()]
+    rng = random.Random(5)
+    marks = {i: "snarl" if k >= 13_880 else "grumble" for k, i in enumerate(ids) if k % 2}
+    docs = spark.createDataFrame([(i, f"{prose(i, 5)} {marks.get(i, '')} {prose(rng.random(), 5)}", "en") for i in ids],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i in marks)) for i in ids], "doc_id long, toxic int")
+    unseen = documents(spark, [f"{prose(-i, 5)} snarl {prose(-i - 99, 5)}" for i in range(1, 40)])
+    model = toxicity.train_toxicity(docs, labels)
+    assert toxicity.score_toxicity(unseen, *model).where("score > 0.5").count() > 35
