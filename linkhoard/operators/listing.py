@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkhoard.operators.ranking import newest_first, rank_bounded, rank_rows
 from linkhoard.operators import tagsets
-from linkhoard.operators.tagsets import tag_summary, visible, with_tags_and_privacy
+from linkhoard.operators.tagsets import visible, with_tags_and_privacy
 from linkhoard.schemas import ROW_COLUMNS
 
 # Largest offset + limit served by a top-k; deeper pages rank all rows.
@@ -89,16 +89,22 @@ def tag_listing(bookmarks: DataFrame, tags: DataFrame, tag: str) -> DataFrame:
     return rank_listing(rows.select(*ROW_COLUMNS)).select(*LISTING_COLUMNS)
 
 
+def grouped_listings(bookmarks: DataFrame, tags: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """The visible bookmarks of each ``group``, ranked within it; ``members`` has ``group`` and ``id``, each pair once.
+
+    A bookmark stands in many groups, so only ids and times are ranked.  Texts
+    and tags are attached afterwards, in one join.
+    """
+    times = visible(bookmarks.select("id", "creation_time"), tags)
+    ranked = rank_listing(members.join(times, "id"), group=[group]).drop("creation_time")
+    return ranked.join(visible_rows(bookmarks, tags), "id").select(group, *LISTING_COLUMNS)
+
+
 def listings_by_tag(bookmarks: DataFrame, tags: DataFrame) -> DataFrame:
     """Every visible bookmark under each of its tags, ranked within the tag.
 
     The rank is grouped by tag; a tag on a large share of bookmarks is split
     across partitions by :func:`rank_rows`.
     """
-    summary = tag_summary(tags).where(~F.col("is_private"))
-    rows = (bookmarks.join(summary, bookmarks["id"] == summary["bookmark_id"], "inner")
-                     .select(*ROW_COLUMNS))
     pairs = tags.select("tag_name", F.col("bookmark_id").alias("id")).distinct()
-    under = pairs.join(rows, "id")
-    ranked = rank_listing(under, group=["tag_name"])
-    return ranked.select("tag_name", *LISTING_COLUMNS)
+    return grouped_listings(bookmarks, tags, pairs, "tag_name")

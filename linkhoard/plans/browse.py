@@ -261,10 +261,8 @@ def favorite_listings(spark: SparkSession, root: str) -> DataFrame:
     paths = (c.favorites.where(F.col("path").startswith("/tags/")).select("path").distinct()
              .withColumn("tag_name", F.expr("substring(path, 7)")))
     pairs = c.tags.select("tag_name", F.col("bookmark_id").alias("id")).distinct()
-    under = paths.join(pairs, "tag_name")
-    rows = listing.visible_rows(c.bookmarks, c.tags)
-    ranked = listing.rank_listing(under.join(rows, "id"), group=["path"])
-    return ranked.select("path", *LISTING_COLUMNS)
+    under = paths.join(pairs, "tag_name").select("path", "id")
+    return listing.grouped_listings(c.bookmarks, c.tags, under, "path")
 
 
 FAVORITE_LISTINGS_SQL = f"""
