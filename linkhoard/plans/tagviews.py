@@ -174,11 +174,16 @@ WHERE bookmark_id NOT IN (SELECT id FROM bookmarks)
 """
 
 
+SHARE = 100                # inputs with the same last word that are completed together
+
+
 def tag_autocomplete(spark: SparkSession, root: str) -> DataFrame:
     """For each partly typed tag field, every visible tag completing its last word.
 
     Candidates are expanded into their prefixes so the match is an equi join
     on ``(prefix = last word)`` instead of a nested loop over inputs and tags.
+    Inputs with one last word are dealt into shares of about :data:`SHARE`, so
+    that a word typed often, or no word at all, is answered by many tasks.
     """
     tags = read_table(spark, root, "bookmark_tags")
     inputs = read_table(spark, root, "autocomplete_inputs")
@@ -188,7 +193,12 @@ def tag_autocomplete(spark: SparkSession, root: str) -> DataFrame:
         "tag_name", F.expr("substring(tag_name, 1, k)").alias("word"))
     words = inputs.select("input_id", "input",
                           F.substring_index("input", " ", -1).alias("word"))
-    matched = words.join(prefixes, "word")
+    asked = words.groupBy("word").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = words.join(asked, "word").withColumn("share", F.pmod(F.xxhash64("input_id"), "shares")).drop("shares")
+    answers = prefixes.join(asked, "word").select(
+        "word", "tag_name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    matched = dealt.repartition(parts, "word", "share").join(answers.repartition(parts, "word", "share"), ["word", "share"])
     head = F.expr("substring(input, 1, length(input) - length(word))")
     return matched.select("input_id", "tag_name", F.concat(head, F.col("tag_name")).alias("completed"))
 

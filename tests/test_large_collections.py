@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from linkhoard.operators import listing
+from linkhoard.plans import tagviews
 
 BOOKMARK = "id long, url string, name string, creation_time long, description string"
 TAG = "tag_name string, bookmark_id long"
 
 
+def test_word_typed_often_is_completed_by_many_tasks(spark, scratch_dir):
+    names = [f"tag{i:02d}" for i in range(40)]
+    spark.createDataFrame([(n, 1) for n in names] + [("private", 2), ("hidden", 2)], TAG) \
+         .write.parquet(f"{scratch_dir}/bookmark_tags.parquet")
+    inputs = {i: "rust " for i in range(2000)} | {2000: "a tag0", 2001: "tag39", 2002: "none"}
+    spark.createDataFrame(list(inputs.items()), "input_id long, input string") \
+         .write.parquet(f"{scratch_dir}/autocomplete_inputs.parquet")
+    rows = tagviews.tag_autocomplete(spark, scratch_dir).withColumn("task", F.spark_partition_id()).collect()
+    want = {(i, n, f"rust {n}") for i in range(2000) for n in names}
+    want |= {(2000, n, f"a {n}") for n in names[:10]} | {(2001, "tag39", "tag39")}
+    assert len(rows) == len(want) and {(r.input_id, r.tag_name, r.completed) for r in rows} == want
+    assert len({r.task for r in rows}) > 4
+
+
 def test_listings_rank_no_texts(spark, monkeypatch):
     ranked = []
     rank_rows = listing.rank_rows
