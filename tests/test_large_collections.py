@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from linkhoard.operators import listing
+from linkhoard.operators.tagevents import apply_tag_ops
 from linkhoard.plans import tagviews
 
 BOOKMARK = "id long, url string, name string, creation_time long, description string"
@@ -35,3 +36,18 @@ def test_listings_rank_no_texts(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [("a", 1, 3, "n3", ["a", "b"]), ("a", 2, 2, "n2", ["a"]), ("a", 3, 1, "n1", ["a"]),
                                        ("b", 1, 3, "n3", ["a", "b"])]
     assert [sorted(c) for c in ranked] == [["creation_time", "id", "tag_name"]]
+
+
+def _rows_and_tasks(df):
+    rows = df.withColumn("task", F.spark_partition_id()).collect()
+    return sorted(tuple(r)[:-1] for r in rows), len({r.task for r in rows})
+
+
+def test_tag_requests_are_spread_over_tasks(spark):
+    seed = spark.createDataFrame([(t, i) for i in range(100) for t in ("a", "b", "todo")], TAG)
+    ops = spark.createDataFrame([(i, "a", "remove", [i]) for i in range(50)] + [(i, "done", "add", [i]) for i in range(9)],
+                                "bookmark_id long, tag_name string, op string, o array<long>")
+    rows, tasks = _rows_and_tasks(apply_tag_ops(seed, ops))
+    assert rows == sorted([("a", i) for i in range(50, 100)] + [("b", i) for i in range(100)] +
+                          [("done", i) for i in range(9)] + [("todo", i) for i in range(9, 100)])
+    assert tasks > 4
