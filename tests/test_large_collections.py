@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from linkhoard.operators import listing
 from linkhoard.operators.tagevents import apply_tag_ops
-from linkhoard.plans import tagviews
+from linkhoard.plans import streams, tagviews
 
 BOOKMARK = "id long, url string, name string, creation_time long, description string"
 TAG = "tag_name string, bookmark_id long"
@@ -51,3 +51,12 @@ def test_tag_requests_are_spread_over_tasks(spark):
     assert rows == sorted([("a", i) for i in range(50, 100)] + [("b", i) for i in range(100)] +
                           [("done", i) for i in range(9)] + [("todo", i) for i in range(9, 100)])
     assert tasks > 4
+
+
+def test_current_tags_are_spread_over_tasks(spark):
+    tags = spark.createDataFrame([("a", i) for i in range(100)] + [("a", 99), ("", 5)], TAG)
+    sets = spark.createDataFrame([(1, ["x"], 0), (1, ["b", "c"], 1), (2, [], 1)],
+                                 "bookmark_id long, tags array<string>, batch long")
+    rows, tasks = _rows_and_tasks(streams._current_tags(tags, sets))
+    assert rows == sorted([("a", i) for i in range(100) if i not in (1, 2)] + [("b", 1), ("c", 1)])
+    assert tasks > 4
