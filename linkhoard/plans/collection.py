@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkhoard.operators import tagsets
-from linkhoard.runtime import new_work_dir
+from linkhoard.runtime import dealt, new_work_dir, stored
 from linkhoard.sources import snapshots
 from linkhoard.sources.tables import Collection
 
@@ -14,11 +14,15 @@ from linkhoard.sources.tables import Collection
 CSV_COLUMNS = ["title", "note", "excerpt", "url", "tags", "created", "cover", "highlights"]
 
 
+def _repeated(df: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that several rows hold."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
+             .where(F.col("_n") > 1).select(key)
+
+
 def _held_by_others(df: DataFrame, key: str) -> DataFrame:
     """Rows whose non-null ``key`` value occurs on another row as well."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key))
-    return df.join(counts, key, "left_semi")
+    return df.join(_repeated(df, key), key, "left_semi")
 
 
 def _extra_copies(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,8 +85,8 @@ def clean_collection(c: Collection) -> dict[str, tuple[DataFrame, DataFrame]]:
     b = c.bookmarks
     any_null = F.col("id").isNull() | F.col("url").isNull() | F.col("name").isNull() | \
         F.col("creation_time").isNull() | F.col("description").isNull()
-    rep_id = _held_by_others(b.select("id"), "id").distinct().withColumn("_rid", F.lit(True))
-    rep_url = _held_by_others(b.select("url"), "url").distinct().withColumn("_rurl", F.lit(True))
+    rep_id = dealt(stored(_repeated(b, "id")), "id").withColumn("_rid", F.lit(True))
+    rep_url = dealt(stored(_repeated(b, "url")), "url").withColumn("_rurl", F.lit(True))
     flagged = b.join(rep_id, "id", "left").join(rep_url, "url", "left")
     reason = (F.when(any_null, F.lit("null field"))
                .when(F.col("url") == "", F.lit("empty url"))
@@ -93,7 +97,7 @@ def clean_collection(c: Collection) -> dict[str, tuple[DataFrame, DataFrame]]:
     bad_b = flagged.where(F.col("reason").isNotNull())
 
     t = c.tags
-    kept_ids = kept_b.select(F.col("id").alias("bookmark_id"))
+    kept_ids = dealt(stored(kept_b.select(F.col("id").alias("bookmark_id"))), "bookmark_id")
     t_reason = (F.when(F.col("tag_name").isNull() | F.col("bookmark_id").isNull(),
                        F.lit("null field"))
                  .when(F.col("tag_name") == "", F.lit("empty tag")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from linkhoard.operators import listing
 from linkhoard.operators.tagevents import apply_tag_ops
-from linkhoard.plans import streams, tagviews
+from linkhoard.plans import collection, streams, tagviews
+from linkhoard.sources.tables import Collection
 
 BOOKMARK = "id long, url string, name string, creation_time long, description string"
 TAG = "tag_name string, bookmark_id long"
@@ -60,3 +61,22 @@ def test_current_tags_are_spread_over_tasks(spark):
     rows, tasks = _rows_and_tasks(streams._current_tags(tags, sets))
     assert rows == sorted([("a", i) for i in range(100) if i not in (1, 2)] + [("b", 1), ("c", 1)])
     assert tasks > 4
+
+
+def test_tags_of_a_clean_snapshot_are_spread_over_tasks(spark):
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:                   # as if the tables were large
+        spark.conf.set(limit, -1)
+    try:
+        bookmarks = spark.createDataFrame([(i, f"u{i // 2 if i < 2 else i}", "n", 1, "") for i in range(100)], BOOKMARK)
+        tags = spark.createDataFrame([("a", i) for i in range(101)] + [("a", 50), ("", 60)], TAG)
+        parts = collection.clean_collection(Collection(bookmarks, tags, spark.createDataFrame([("/tags/a",)], "path string")))
+        kept, tasks = _rows_and_tasks(parts["bookmark_tags"][0].select("tag_name", "bookmark_id"))
+        bad = sorted(map(tuple, parts["bookmark_tags"][1].collect()))
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert kept == [("a", i) for i in range(2, 100)]
+    assert bad == [("", 60, "empty tag"), ("a", 0, "no bookmark"), ("a", 1, "no bookmark"), ("a", 50, "repeated pair"),
+                   ("a", 100, "no bookmark")]
+    assert tasks > 4
